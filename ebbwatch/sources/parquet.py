@@ -1,0 +1,221 @@
+"""Parquet folders that jobs can append to, replace and merge into without ever half-writing them.
+
+Spark's own overwrite deletes a folder before it writes the new files, and its append can stop half
+way. Here a write goes to a draft folder, which one rename turns into the next numbered version:
+
+    features/00000001/part-*.parquet, _contents.json
+    features/00000002/part-*.parquet, _contents.json
+
+The newest `_contents.json` names the paths that make up the table. Like Spark's streaming
+checkpoints, this needs a file system with atomic renames. Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import accumulate
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ebbwatch.operators.joins import broadcast_limit
+from ebbwatch.session import materialize
+from ebbwatch.sources.files import Location
+from ebbwatch.sources.table import Batch, Table
+
+# A stream takes about this much input per core into one micro-batch.
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+# Parquet is split between tasks by row group, and row groups come in about this size.
+_ROW_GROUP_BYTES = 128 * 2**20
+# Less input than this is not worth a task of its own.
+_SMALLEST_SHARE_BYTES = 256 * 2**10
+
+
+def stream_parquet(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
+    """The files that match the pattern, now or later, from the earliest on and in bounded batches."""
+    limit = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(pattern)
+
+
+def spread_scan(scan: DataFrame, size: int) -> DataFrame:
+    """Deal out the rows of a Parquet scan of `size` bytes if it has too few row groups for the cores.
+
+    This pays off before costly per-row work. Large tables split by themselves and are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    if tasks <= 2 * (size // _ROW_GROUP_BYTES) + 1:
+        return scan
+    return scan.repartition(tasks, "_metadata.file_name", "_metadata.row_index")
+
+
+@dataclass(frozen=True)
+class _Contents:
+    version: int = 0
+    schema: dict | None = None
+    paths: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.last_batches.get(batch.stream_id, -1)
+
+
+class ParquetTable(Table):
+    """A table in a folder; the folder above it is its namespace."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.root = Location(spark, path)
+
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        return max((int(name) for name in self.root.names() if name.isdigit()), default=0)
+
+    def exists(self) -> bool:
+        return self.version > 0
+
+    def create(self, schema: T.StructType, starting_with: str | None = None) -> None:
+        """Create the table unless it exists.
+
+        With `starting_with`, it begins as a copy of that Parquet path. The copy shares the files
+        with the original, which later writes leave as it is.
+        """
+        if not self.exists():
+            self._commit(_Contents(), schema, [str(Location(self.spark, starting_with))] if starting_with else [])
+
+    def read(self) -> DataFrame:
+        contents = self._existing()
+        return self._scan(contents, contents.paths)
+
+    def read_added_since(self, version: int) -> DataFrame:
+        """The stored rows that were written after that version."""
+        contents = self._existing()
+        earlier = set(self._contents(version).paths)
+        return self._scan(contents, [path for path in contents.paths if path not in earlier])
+
+    def read_numbered(self, name: str) -> tuple[DataFrame, int]:
+        """Number the rows by their place in their file, which needs neither a sort nor a copy."""
+        scan = self.read()
+        files = scan.groupBy("_metadata.file_path").count().collect() if scan.inputFiles() else []
+        if not files or sum(len(path) for path, _ in files) > broadcast_limit(self.spark):
+            return super().read_numbered(name)
+        paths, sizes = zip(*sorted(files))
+        starts = pa.table({"_file": paths, "_first": list(accumulate(sizes[:-1], initial=0))})
+        placed = self._spread(scan).selectExpr("*", "_metadata.file_path AS _file", f"_metadata.row_index AS {name}")
+        numbered = placed.join(F.broadcast(self.spark.createDataFrame(starts)), "_file")
+        return numbered.withColumn(name, F.expr(f"_first + {name}")).drop("_file", "_first"), sum(sizes)
+
+    def stream(self) -> DataFrame:
+        """The rows of an append-only table as a stream, each once, as soon as their write is complete."""
+        return stream_parquet(self.spark, f"{self.root}/[0-9]*", T.StructType.fromJson(self._existing().schema))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        contents = self._contents()
+        if not contents.holds(batch):
+            rows = self._conformed(rows, contents)
+            self._commit(contents, rows.schema, contents.paths, rows, batch)
+
+    def holds(self, batch: Batch) -> bool:
+        return self._contents().holds(batch)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """With `partition_by`, there is one folder per value, and the table can only be replaced again."""
+        self._commit(self._contents(), rows.schema, [], rows, partition_by=partition_by)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: Batch | None = None,
+    ) -> None:
+        """Upsert rows that hold each key once, rewriting only the files that hold one of their keys.
+
+        `combine` gets the rows of those files and the new rows, and returns what takes their place.
+        The new rows are computed once.
+        """
+        contents = self._contents()
+        if contents.holds(batch):
+            return
+        rows = self._conformed(rows, contents)
+        kept_paths = contents.paths
+        if contents.paths:
+            rows, stored = materialize(rows), self._scan(contents, contents.paths)
+            places = stored.select(F.struct(*keys).alias("key"), "_metadata.file_name").distinct()
+            matches = places.join(rows.select(F.struct(*keys).alias("key")), "key", "left_semi")
+            names = {unquote(row.file_name) for row in matches.select("file_name").distinct().collect()}
+            if names:
+                files = {unquote(uri) for uri in stored.inputFiles()}
+                touched = {path for path in files if path.rpartition("/")[2] in names}
+                rows = self._conformed(combine(self._scan(contents, sorted(touched)), rows), contents)
+                kept_paths = sorted(files - touched)
+        self._commit(contents, rows.schema, kept_paths, rows, batch)
+
+    def superseded_folders(self) -> list[str]:
+        """The version folders that no longer hold any of the table's rows, for a retention job."""
+        contents = self._contents()
+        used = {path for live in contents.paths for path in (live, str(Location(self.spark, live.rpartition("/")[0])))}
+        return [folder for version in range(1, contents.version) if (folder := str(self._folder(version))) not in used]
+
+    def _folder(self, version: int) -> Location:
+        return self.root / f"{version:08d}"
+
+    def _contents(self, version: int | None = None) -> _Contents:
+        version = self.version if version is None else version
+        if version == 0:
+            return _Contents()
+        return _Contents(**json.loads((self._folder(version) / "_contents.json").read_text()))
+
+    def _existing(self) -> _Contents:
+        contents = self._contents()
+        if contents.version == 0:
+            raise FileNotFoundError(f"There is no table at {self.root}")
+        return contents
+
+    def _scan(self, contents: _Contents, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(T.StructType.fromJson(contents.schema)).parquet(*paths)
+
+    def _spread(self, scan: DataFrame) -> DataFrame:
+        return spread_scan(scan, sum(Location(self.spark, path).size() for path in self._existing().paths))
+
+    def _conformed(self, rows: DataFrame, contents: _Contents) -> DataFrame:
+        """The rows in the table's column order; raises if their columns or types are not the table's."""
+        if contents.schema is None:
+            return rows
+        if contents.partition_by:
+            raise ValueError(f"The table at {self.root} is partitioned and can only be replaced")
+        expected = [(one.name, one.dataType.simpleString()) for one in T.StructType.fromJson(contents.schema)]
+        different = sorted(set(expected) ^ set(rows.dtypes))
+        if different:
+            raise ValueError(f"The rows do not fit the table at {self.root}; they differ in {different}")
+        return rows if expected == rows.dtypes else rows.select(*(rows[name] for name, _ in expected))
+
+    def _commit(
+        self,
+        previous: _Contents,
+        schema: T.StructType,
+        kept_paths: list[str],
+        rows: DataFrame | None = None,
+        batch: Batch | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        draft, folder = self.root / f"_drafts/{uuid.uuid4().hex}", self._folder(previous.version + 1)
+        if rows is not None:
+            rows.write.parquet(str(draft), partitionBy=list(partition_by))
+        contents = _Contents(
+            previous.version + 1,
+            schema.jsonValue(),
+            kept_paths if rows is None else [*kept_paths, str(folder)],
+            previous.last_batches | ({batch.stream_id: batch.number} if batch else {}),
+            list(partition_by),
+        )
+        (draft / "_contents.json").write_text(json.dumps(asdict(contents)))
+        draft.rename(folder)
