@@ -32,7 +32,7 @@ class ModelRegistry:
 
     def save(self, model: ChurnModel, promote: bool = False) -> int:
         """Save the model beside the earlier ones and return its version."""
-        version = _last_number(self.root / "versions") + 1
+        version = (self.root / "versions").highest_number() + 1
         folder = self._folder(version)
         model.forest.nodes.select(*NODE_SCHEMA.names).write.parquet(str(folder / "nodes"))
         if model.spec:
@@ -47,11 +47,11 @@ class ModelRegistry:
         """Make this the model that scoring loads. Promoting an earlier version rolls back."""
         self._description(version)
         promotions = self.root / "promotions"
-        (promotions / f"{_last_number(promotions) + 1:06d}").publish_text(str(version))
+        (promotions / f"{promotions.highest_number() + 1:06d}").publish_text(str(version))
 
     def promoted_version(self) -> int | None:
         """The version that scoring loads, if one was promoted."""
-        last = _last_number(self.root / "promotions")
+        last = (self.root / "promotions").highest_number()
         return int((self.root / f"promotions/{last:06d}").read_text()) if last else None
 
     def load(self, version: int | None = None) -> ChurnModel:
@@ -72,7 +72,3 @@ class ModelRegistry:
         if not description.exists():
             raise FileNotFoundError(f"There is no model {version} in {self.root}")
         return json.loads(description.read_text())
-
-
-def _last_number(folder: Location) -> int:
-    return max((int(name) for name in folder.names() if name.isdigit()), default=0)

@@ -46,7 +46,8 @@ def melt_as_text(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 def summary_table(spark: SparkSession, rows: Sequence[tuple], layout: str) -> DataFrame:
     """A few rows of figures that are already in memory, as a table that costs no job to read."""
     schema = T.StructType.fromDDL(layout)
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema.names), schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def with_every(summary: DataFrame, key: str, values: Sequence[str | int]) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.session import materialize
+from ebbwatch.session import materialize, shuffle_partitions
 
 GROUP = "_group"
 RANGE = "_range"
@@ -26,10 +26,15 @@ def cut_into_ranges(rows: DataFrame, by: Sequence[str], order_by: Sequence[str |
 
     A large group spans many ranges, as long as `order_by` tells its rows apart.
     """
-    ranged = rows.repartitionByRange(*by, *order_by)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order_by)
     return ranged.withColumns({GROUP: F.struct(*by) if by else F.lit(0), RANGE: F.spark_partition_id()})
 
 
+def one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Prepare for a window over RANGE. Left to hash the range numbers, Spark would give some tasks several."""
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), RANGE)
+
+
 def running_totals(
     rows: DataFrame,
     order_by: Sequence[str | Column],
@@ -78,7 +83,8 @@ def running_totals(
             added[f"{name}_total"] = F.coalesce(f"_carried.{name}_total", aggregate.over(all_rows))
         else:
             added[f"{name}_before"] = F.greatest(inside, outside)
-    return ranged.join(crossing, [GROUP, RANGE], "left").withColumns(added).drop(GROUP, RANGE, "_carried")
+    placed = one_task_per_range(ranged).join(crossing, [GROUP, RANGE], "left")
+    return placed.withColumns(added).drop(GROUP, RANGE, "_carried")
 
 
 def number_rows(rows: DataFrame, name: str, start: int = 0) -> tuple[DataFrame, int]:

@@ -72,7 +72,8 @@ def scaling_statistics(rows: DataFrame, by: Sequence[str] = (), exact: bool = Tr
         ]
     aggregates += [f"count_if({name} < 0) AS {name}_clipped" for name in AMOUNTS]
     aggregates += [f"{_median_in_one_pass(name, exact, countable)} AS {name}_median" for name in NUMERICS]
-    moments = materialize(inputs.groupBy(*by).agg(*map(F.expr, aggregates)))
+    moments = inputs.groupBy(*by).agg(*map(F.expr, aggregates))
+    moments = materialize(moments) if by else rows.sparkSession.createDataFrame(moments.toArrow())
 
     unsettled = " OR ".join(f"({name}_median IS NULL AND {name}_nulls < row_count)" for name in NUMERICS)
     if exact and not moments.where(unsettled).isEmpty():

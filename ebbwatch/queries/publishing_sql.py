@@ -80,3 +80,20 @@ SELECT column_name, value_text, count(*) AS row_count, count(*) FILTER (churned
 FROM ({sql.stacked("SELECT '@' AS column_name, @ AS value_text, churned FROM customers", _DESCRIBING)})
 GROUP BY column_name, value_text
 """
+
+LOSSES_BY_REASON = f"""
+SELECT churn_category, count(*) AS churners, count(*) / sum(count(*)) OVER () AS share_of_churners,
+    avg(tenure_in_months) AS mean_tenure, CAST(sum(monthly_charge) AS DECIMAL(20, 2)) AS lost_monthly_charges
+FROM ({sql.CUSTOMERS}) WHERE customer_status = 'Churned' GROUP BY churn_category
+"""
+
+RETENTION_BY_TENURE = f"""
+SELECT *, churners / at_risk AS hazard,
+    product(1 - churners / at_risk) OVER (PARTITION BY contract ORDER BY tenure_in_months) AS retained_share
+FROM (
+    SELECT contract, tenure_in_months,
+        CAST(sum(count(*)) OVER (PARTITION BY contract ORDER BY tenure_in_months DESC) AS BIGINT) AS at_risk,
+        count(*) FILTER (customer_status = 'Churned') AS churners
+    FROM ({sql.CUSTOMERS}) WHERE tenure_in_months >= 0 GROUP BY contract, tenure_in_months
+)
+"""

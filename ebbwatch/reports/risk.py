@@ -12,6 +12,7 @@ from ebbwatch.functions.quoting import literal
 from ebbwatch.functions.times import utc_day
 from ebbwatch.operators.columns import melt_as_text
 from ebbwatch.operators.history import latest_per_event
+from ebbwatch.operators.ordering import running_totals
 
 # Both factors have two places, so their product is exact.
 _EXPECTED_LOSS = f"CAST(monthly_charge * {to_money('churn_probability')} * 0.01 AS DECIMAL(16, 6))"
@@ -30,6 +31,34 @@ def churn_by_value(customers: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_reason(customers: DataFrame) -> DataFrame:
+    """Per `churn_category`: how many customers left for it, how early, and the monthly charges that left with them."""
+    churners = customers.where(F.col(schema.LABEL) == schema.CHURNED)
+    return churners.groupBy("churn_category").agg(
+        F.count("*").alias("churners"),
+        (F.count("*") / churners.count()).alias("share_of_churners"),
+        F.avg("tenure_in_months").alias("mean_tenure"),
+        F.sum("monthly_charge").alias("lost_monthly_charges"),
+    )
+
+
+def retention_by_tenure(customers: DataFrame) -> DataFrame:
+    """Per contract type and month of tenure, the Kaplan-Meier estimate of the share that stays beyond it.
+
+    A customer who has not churned counts as at risk up to their present tenure and as unknown
+    after it. Customers with a missing or negative tenure cannot be placed and are left out.
+    """
+    months = customers.where("tenure_in_months >= 0").groupBy("contract", "tenure_in_months").agg(
+        F.count("*").alias("customers"), F.sum(F.expr(flag(schema.LABEL, schema.CHURNED))).alias("churners")
+    )
+    exposed = running_totals(months, ["tenure_in_months"], ["contract"], sums={"customers": "customers"}).selectExpr(
+        "contract", "tenure_in_months", "customers_total - customers_before AS at_risk", "churners", "churners / at_risk AS hazard"
+    )
+    # Only a contract's last month can have a hazard of 1, so no earlier logarithm is undefined.
+    curve = running_totals(exposed, ["tenure_in_months"], ["contract"], sums={"log_stay": "log1p(-hazard)"})
+    return curve.selectExpr(*exposed.columns, "exp(log_stay_before) * (1 - hazard) AS retained_share")
+
+
 def segment_risk(gold: DataFrame) -> DataFrame:
     """Risk and monthly charges at risk for every combination of values of every subset of the categories."""
     events = _current(gold, *schema.CATEGORIES)
@@ -73,9 +102,10 @@ def _current(gold: DataFrame, *attributes: str) -> DataFrame:
 
 def risk_trend(predictions: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Per UTC day with events: the predicted churn, and its rate over the days up to that one."""
-    events = latest_per_event(predictions.select("event_id", "row_id", "uploaded_date", *schema.SCORES[::2]))
+    scores = predictions.select("event_id", "row_id", "uploaded_date", schema.PREDICTION, schema.CHURN_PROBABILITY)
     days = (
-        events.where("uploaded_date IS NOT NULL")
+        latest_per_event(scores)
+        .where("uploaded_date IS NOT NULL")
         .groupBy(F.expr(f"{utc_day('uploaded_date')} AS day"))
         .agg(
             F.expr("count(*) AS events"),

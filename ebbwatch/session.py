@@ -17,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The JVM does not compile longer methods, and wide projections generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def path_of_uri(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form in which a `Location` prints."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Location:
     """A path on a Hadoop-compatible file system."""
 
@@ -18,6 +24,10 @@ class Location:
         self._system = unqualified.getFileSystem(self._settings)
         self._path = self._system.makeQualified(unqualified)
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        return cls(spark, path_of_uri(uri))
+
     def __str__(self) -> str:
         return self._path.toString()
 
@@ -27,13 +37,27 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)] if self.exists() else []
+    def highest_number(self) -> int:
+        """The highest of the names in this folder that are all digits; 0 if there is none.
+
+        The names must be equally long, since they are sorted as text.
+        """
+        entries = self._system.globStatus(self._hadoop.Path(self._path, "[0-9]*")) or []
+        names = (entries[index].getPath().getName() for index in reversed(range(len(entries))))
+        return next((int(name) for name in names if name.isdigit()), 0)
 
     def size(self) -> int:
-        """The bytes of this file, or of all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
+        """The bytes of this file."""
+        return self._system.getFileStatus(self._path).getLen()
+
+    def row_groups(self) -> int:
+        """The number of row groups of this Parquet file."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._settings))
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.functions.times import instant
 from ebbwatch.operators.ordering import PLACE_BITS
 from ebbwatch.schema import MESSAGE_SCHEMA
-from ebbwatch.sources.parquet import ParquetTable
+from ebbwatch.sources.parquet_table import ParquetTable
 
 _MESSAGES_PER_CORE = 250_000
 _FOLDER_PARTITIONS = 2**16

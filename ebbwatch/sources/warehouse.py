@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch import schema
 from ebbwatch.session import scratch_folder
-from ebbwatch.sources.files import Location
-from ebbwatch.sources.parquet import ParquetTable, spread_scan, stream_parquet
+from ebbwatch.sources.parquet_scan import spread_scan, stream_parquet
+from ebbwatch.sources.parquet_table import ParquetTable
 
 INPUT_SCHEMAS = {
     "raw_events": schema.EVENT_SCHEMA,
@@ -34,16 +34,13 @@ class Dataset:
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """The table with its declared schema. Ask for `spread` if costly per-row work follows."""
         scan = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
-        return self._spread(scan, name) if spread else scan
+        return spread_scan(scan, scan.inputFiles()) if spread else scan
 
     def stream(self, name: str, spread: bool = False) -> DataFrame:
         """The table as a stream."""
         # A plain path would have to be a folder; a pattern matches a single file as well.
         scan = stream_parquet(self.spark, f"{self.folder}/{name}[.]parquet", INPUT_SCHEMAS[name])
-        return self._spread(scan, name) if spread else scan
-
-    def _spread(self, scan: DataFrame, name: str) -> DataFrame:
-        return spread_scan(scan, Location(self.spark, self.path(name)).size())
+        return spread_scan(scan, self.read(name).inputFiles()) if spread else scan
 
 
 class Warehouse:

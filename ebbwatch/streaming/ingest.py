@@ -47,7 +47,8 @@ def drop_redelivered(events: DataFrame) -> DataFrame:
             digests = batch.column("_digest").dictionary_encode().indices
             yield batch.take(np.unique(digests, return_index=True)[1])
 
-    content = f"to_json(struct({', '.join(ATTRIBUTE_NAMES)}, unix_micros(event_timestamp) AS event_timestamp))"
+    texts = ", ".join(f"string({value})" for value in (*ATTRIBUTE_NAMES, "unix_micros(event_timestamp)"))
+    content = f"to_json(array({texts}))"
     dated = events.where("event_timestamp IS NOT NULL").selectExpr("*", f"unhex(sha2({content}, 256)) AS _digest")
     # On a stream, dropDuplicates shuffles before it drops. Thinning each task's rows first keeps a
     # flood of copies of one event from reaching a single task.

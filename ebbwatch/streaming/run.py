@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.operators.history import overriding
-from ebbwatch.sources.parquet import ParquetTable
+from ebbwatch.sources.parquet_table import ParquetTable
 from ebbwatch.sources.table import Batch, Table
 
 Store = Callable[[DataFrame, Batch], None]
