@@ -56,7 +56,8 @@ def retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train on the stored features, and promote the new model if it does better on the latest week."""
     stored = Warehouse(spark, options.warehouse).table(event_flow.FEATURES).read()
     params = ForestParams(trees=options.trees, max_depth=options.depth)
-    challenge_model(stored, _registry(spark, options), params).select("saved_auc", "new_auc", "promoted").limit(1).show()
+    verdict = challenge_model(stored, _registry(spark, options), params).first()
+    print(f"AUC {verdict.new_auc:.4f} against {verdict.saved_auc:.4f}; promoted: {verdict.promoted}")
 
 
 def promote(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -9,10 +9,13 @@ from ebbwatch.functions.numbers import parse_number
 from ebbwatch.functions.quoting import literal
 from ebbwatch.operators.columns import computed_once, project, unchanged
 from ebbwatch.schema import CUSTOMER_FIELDS
+from ebbwatch.session import shuffle_partitions
+
+_RECORDS_PER_BUNDLE = 250
 
 # A cell may open with a quoted part, inside which commas and line breaks are text.
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_NEXT_RECORD = literal(rf'\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)([^"\r\n]++(?=\r?\n|\z)|{_CELL}(?:,{_CELL})*+)')
+_NEXT_RECORD = literal(rf'\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)([^"\r\n]++(?=\r?\n|\z)|{_CELL}(?:,{_CELL})*+)')
 _NEXT_CELL = literal(rf"\G({_CELL}),")
 _QUOTED_PART = literal(r'\A"((?:[^"]++|"")*+)"?+')
 
@@ -26,6 +29,7 @@ def split_csv_files(files: DataFrame) -> DataFrame:
     """
     others = unchanged(name for name in files.columns if name != "content")
     display_names = ", ".join(literal(field.display_name) for field in CUSTOMER_FIELDS)
+    tasks = shuffle_partitions(files.sparkSession)
 
     lines = project(files, {**others, "records": f"regexp_extract_all(content, {_NEXT_RECORD})"})
     headed = computed_once(lines).selectExpr("*", f"{_cells('get(records, 0)')} AS header")
@@ -35,9 +39,12 @@ def split_csv_files(files: DataFrame) -> DataFrame:
         "size(header) AS width",
         f"transform(array({display_names}), name -> CAST(array_position(header, name) AS INT) - 1) AS places",
     )
-    records = bound.selectExpr(
-        *others.values(), "width", "places", "explode(slice(records, 2, size(records))) AS record"
-    )
+    # Finding where records end takes one task per file. The rest of the work is dealt out in
+    # bundles, so that one very large file does not hold up the job.
+    starts = f"sequence(2, greatest(size(records), 2), {_RECORDS_PER_BUNDLE})"
+    bundles = f"explode(transform({starts}, start -> slice(records, start, {_RECORDS_PER_BUNDLE})))"
+    dealt = bound.selectExpr("* EXCEPT (records)", f"{bundles} AS bundle").repartition(tasks)
+    records = dealt.selectExpr("* EXCEPT (bundle)", "explode(bundle) AS record")
     split = computed_once(records.selectExpr("*", f"{_cells('record')} AS cells"))
     cells = {field.name: f"get(cells, places[{index}])" for index, field in enumerate(CUSTOMER_FIELDS)}
     return project(split, {**others, **cells, "record": "record", "extra_cells": "greatest(size(cells) - width, 0)"})

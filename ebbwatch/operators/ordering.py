@@ -12,10 +12,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.columns import summary_table
 from ebbwatch.session import materialize, shuffle_partitions
 
 GROUP = "_group"
 RANGE = "_range"
+PART = "_part"
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
 PLACE_BITS = 33
@@ -90,11 +92,21 @@ def running_totals(
 def number_rows(rows: DataFrame, name: str, start: int = 0) -> tuple[DataFrame, int]:
     """Number the rows without gaps in the order in which they come; also return how many there are."""
     placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    partition = f"CAST(shiftright({name}, {PLACE_BITS}) AS INT)"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    number = f"array({', '.join(f'{first}L' for first in starts)})[{partition}] + ({name} & {2**PLACE_BITS - 1}L)"
-    return placed.withColumn(name, F.expr(number)), sum(sizes.values())
+    placed = placed.withColumns({PART: F.shiftright(name, PLACE_BITS), name: F.col(name) % 2**PLACE_BITS})
+    sizes = dict(placed.groupBy(PART).count().collect())
+    return number_across_parts(placed, sizes, name, start), sum(sizes.values())
+
+
+def number_across_parts(placed: DataFrame, sizes: Mapping, name: str, start: int = 0) -> DataFrame:
+    """Turn `name`, a row's place within its PART, into its place among all rows.
+
+    `sizes` has the row count of each part. A part is a partition or a file, so they are few.
+    """
+    parts = sorted(sizes)
+    firsts = list(zip(parts, accumulate((sizes[part] for part in parts), initial=start)))
+    layout = f"{PART} {placed.schema[PART].dataType.simpleString()}, _first bigint"
+    numbered = placed.join(F.broadcast(summary_table(placed.sparkSession, firsts, layout)), PART)
+    return numbered.withColumn(name, F.col("_first") + F.col(name)).drop(PART, "_first")
 
 
 def assign_positions(rows: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:

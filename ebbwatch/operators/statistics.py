@@ -15,7 +15,7 @@ from ebbwatch.schema import AMOUNTS, NUMERICS, SCALED_FEATURE_OF
 from ebbwatch.session import materialize
 
 # An approximate median is off by at most one part in this many of the rows.
-RANK_ACCURACY = 1000
+RANK_ACCURACY = 250
 
 # Whole numbers up to this size are counted one by one in memory to find an exact median.
 _COUNTED_MAGNITUDE = 4096

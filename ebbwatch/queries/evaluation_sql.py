@@ -64,7 +64,9 @@ _SCORES_BY_SIZE = sql.with_walk(
 )
 
 QUALITY_BY_FOREST_SIZE = f"""
-WITH trees AS (SELECT DISTINCT tree_id, CAST(dense_rank() OVER (ORDER BY tree_id) AS INTEGER) AS place FROM forest_nodes),
+WITH trees AS (
+    SELECT DISTINCT tree_id, CAST(dense_rank() OVER (ORDER BY tree_id) AS INTEGER) AS place FROM forest_nodes
+),
 sizes AS (SELECT place AS n_trees FROM trees WHERE place IN (1, 2, 5, 10, 20, 50, (SELECT max(place) FROM trees))),
 scores AS MATERIALIZED ({_SCORES_BY_SIZE})
 SELECT n_trees, auc, avg(pow(score - customer_status, 2)) AS brier_score,
@@ -90,9 +92,11 @@ FROM ({sql.scored(_HISTORY)}) GROUP BY 1, 2
 _CELLS = sql.stacked(
     "SELECT '@' AS feature_name, CAST(@ AS DOUBLE) AS score, customer_status FROM event_features", schema.FEATURES
 )
+_DISTINCT_VALUES = sql.stacked(
+    "SELECT '@' AS feature_name, count(DISTINCT @) AS distinct_values FROM event_features", schema.FEATURES
+)
 
 FEATURE_AUCS = f"""
 SELECT feature_name, distinct_values, auc
-FROM ({sql.stacked("SELECT '@' AS feature_name, count(DISTINCT @) AS distinct_values FROM event_features", schema.FEATURES)})
-LEFT JOIN ({sql.auc(_CELLS, "feature_name")}) USING (feature_name)
+FROM ({_DISTINCT_VALUES}) LEFT JOIN ({sql.auc(_CELLS, "feature_name")}) USING (feature_name)
 """

@@ -16,7 +16,8 @@ def _statistics_of(name: str) -> str:
     value = sql.filled(name)
     return f"""
     SELECT '{schema.SCALED_FEATURE_OF[name]}' AS feature_name, '{name}' AS source_column,
-        count(*) - count({name}) AS null_count, count(*) FILTER ({name} < 0 AND {name in schema.AMOUNTS}) AS clipped_count,
+        count(*) - count({name}) AS null_count,
+        count(*) FILTER ({name} < 0 AND {name in schema.AMOUNTS}) AS clipped_count,
         CAST(coalesce(max({name}_fill), 0) AS DOUBLE) AS fill_value, coalesce(avg({value}), 0) AS mean_value,
         {sql.spread(value, "stddev_pop")} AS std_population, {sql.spread(value, "stddev_samp")} AS std_sample
     FROM customers"""
@@ -89,6 +90,8 @@ FROM levels LEFT JOIN (VALUES {_MODEL_LEVELS}) AS known (category, level)
     ON category = column_name AND level IS NOT DISTINCT FROM level_text
 """
 
+_SLOT = "(SELECT slot FROM vocabulary WHERE category = '@' AND level IS NOT DISTINCT FROM @) AS @_slot"
+
 LEVEL_SLOTS = f"""
 WITH customers AS MATERIALIZED ({sql.CUSTOMERS}), vocabulary AS MATERIALIZED (
     SELECT *, CAST(row_number() OVER (
@@ -96,8 +99,7 @@ WITH customers AS MATERIALIZED ({sql.CUSTOMERS}), vocabulary AS MATERIALIZED (
     ) - 1 AS INTEGER) AS slot
     FROM ({sql.stacked("SELECT DISTINCT '@' AS category, @ AS level FROM customers", schema.CATEGORIES)})
 )
-SELECT event_id,
-    {sql.each("(SELECT slot FROM vocabulary WHERE category = '@' AND level IS NOT DISTINCT FROM @) AS @_slot", schema.CATEGORIES)},
+SELECT event_id, {sql.each(_SLOT, schema.CATEGORIES)},
     (SELECT CAST(count(*) AS INTEGER) FROM vocabulary) AS slot_count
 FROM raw_events
 """

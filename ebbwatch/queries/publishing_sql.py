@@ -14,7 +14,9 @@ GOLD_ROWS = sql.gold(_PREDICTIONS, "row_id, event_id")
 
 CURRENT_GOLD_ROWS = sql.gold(sql.LATEST_PREDICTIONS, "event_id, row_id")
 
-MESSAGE_RISKS = sql.gold(sql.scored(sql.encoded(sql.ACCEPTED_MESSAGES, ids=_POSITION)), _POSITION, time="event_timestamp")
+MESSAGE_RISKS = sql.gold(
+    sql.scored(sql.encoded(sql.ACCEPTED_MESSAGES, ids=_POSITION)), _POSITION, time="event_timestamp"
+)
 
 _FIXED_SCALING = "SELECT {}, {}".format(
     ", ".join(

@@ -207,7 +207,8 @@ def percent(probability: str) -> str:
 
 def _decoders() -> dict[str, str]:
     columns = {
-        name: f"CASE {name} WHEN 0 THEN '{no}' WHEN 1 THEN '{yes}' END" for name, (no, yes) in schema.BINARY_LABELS.items()
+        name: f"CASE {name} WHEN 0 THEN '{no}' WHEN 1 THEN '{yes}' END"
+        for name, (no, yes) in schema.BINARY_LABELS.items()
     }
     columns[schema.DEPENDENTS] = schema.DEPENDENTS
     for category, levels in schema.CATEGORY_LEVELS.items():

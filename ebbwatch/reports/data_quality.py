@@ -82,7 +82,8 @@ def number_drift(training: DataFrame, events: DataFrame) -> DataFrame:
     numbers = {name: f"CAST({name} AS DOUBLE)" for name in schema.NUMBER_ATTRIBUTES}
     both = project(_side_by_side(training, events), {"is_event": "is_event", **numbers})
     values = _count_sides(both.unpivot("is_event", None, "column_name", "value").dropna(), "value")
-    reached = running_totals(values, ["value"], ["column_name"], sums={"training": "in_training", "events": "in_events"})
+    sums = {"training": "in_training", "events": "in_events"}
+    reached = running_totals(values, ["value"], ["column_name"], sums)
     # Cross-multiplied, the gaps are whole numbers and equal gaps compare as equal.
     gap = (
         "abs(CAST(training_before + in_training AS DECIMAL(18, 0)) * CAST(events_total AS DECIMAL(18, 0))"

@@ -52,7 +52,11 @@ def retention_by_tenure(customers: DataFrame) -> DataFrame:
         F.count("*").alias("customers"), F.sum(F.expr(flag(schema.LABEL, schema.CHURNED))).alias("churners")
     )
     exposed = running_totals(months, ["tenure_in_months"], ["contract"], sums={"customers": "customers"}).selectExpr(
-        "contract", "tenure_in_months", "customers_total - customers_before AS at_risk", "churners", "churners / at_risk AS hazard"
+        "contract",
+        "tenure_in_months",
+        "customers_total - customers_before AS at_risk",
+        "churners",
+        "churners / at_risk AS hazard",
     )
     # Only a contract's last month can have a hazard of 1, so no earlier logarithm is undefined.
     curve = running_totals(exposed, ["tenure_in_months"], ["contract"], sums={"log_stay": "log1p(-hazard)"})

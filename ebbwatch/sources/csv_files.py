@@ -30,7 +30,7 @@ def read_customer_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool
     file between tasks.
     """
     cells = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=line_breaks_in_cells)
-    headers = {name.removeprefix("﻿"): identifier(name) for name in cells.columns}
+    headers = {name.removeprefix("\ufeff"): identifier(name) for name in cells.columns}
     return project(cells, {one.name: headers.get(one.display_name, "CAST(NULL AS STRING)") for one in CUSTOMER_FIELDS})
 
 

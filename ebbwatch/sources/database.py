@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ebbwatch.functions.numbers import nan_as_null
 from ebbwatch.functions.quoting import identifier
 from ebbwatch.operators.columns import project, unchanged
+from ebbwatch.session import materialize
 from ebbwatch.sources.table import Batch, Table
 
 URL_SETTING = "spark.ebbwatch.jdbc.url"
@@ -214,6 +215,8 @@ class DatabaseTable(Table):
             finally:
                 if draft.exists():
                     database.execute(f"DROP TABLE {draft.full_name}")
+            # The counts also differ if the source is growing, so further attempts load a fixed copy.
+            rows = materialize(rows)
         raise RuntimeError(f"Could not load the rows for {self.full_name} exactly once")
 
     def _adoption_of(self, draft: DatabaseTable) -> list[str]:

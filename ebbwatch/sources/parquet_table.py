@@ -17,15 +17,14 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbwatch.functions.quoting import identifier
-from ebbwatch.operators.columns import summary_table
-from ebbwatch.operators.joins import broadcast_limit
+from ebbwatch.operators.joins import broadcast_limit, lookup
+from ebbwatch.operators.ordering import PART, number_across_parts
 from ebbwatch.session import materialize
 from ebbwatch.sources.files import Location, path_of_uri
 from ebbwatch.sources.parquet_scan import spread_scan, stream_parquet
@@ -95,10 +94,8 @@ class ParquetTable(Table):
         if not uris or sum(map(len, uris)) > broadcast_limit(self.spark):
             return super().read_numbered(name)
         sizes = dict(scan.groupBy("_metadata.file_path").count().collect())
-        starts = list(zip(sizes, accumulate(sizes.values(), initial=0)))
-        placed = spread_scan(scan, uris).selectExpr("*", "_metadata.file_path AS _file", f"_metadata.row_index AS {name}")
-        numbered = placed.join(F.broadcast(summary_table(self.spark, starts, "_file string, _first bigint")), "_file")
-        return numbered.withColumn(name, F.expr(f"_first + {name}")).drop("_file", "_first"), sum(sizes.values())
+        places = f"_metadata.file_path AS {PART}", f"_metadata.row_index AS {name}"
+        return number_across_parts(spread_scan(scan, uris).selectExpr("*", *places), sizes, name), sum(sizes.values())
 
     def stream(self) -> DataFrame:
         """All rows that are ever appended, each once, as soon as their write is complete."""
@@ -114,7 +111,8 @@ class ParquetTable(Table):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """With `partition_by`, there is one folder per value, and the table can only be replaced again."""
-        self._commit(replace(self._contents(), schema=rows.schema.jsonValue(), paths=(), partition_by=partition_by), rows)
+        emptied = replace(self._contents(), schema=rows.schema.jsonValue(), paths=(), partition_by=partition_by)
+        self._commit(emptied, rows)
 
     def merge(
         self,
@@ -178,9 +176,12 @@ class ParquetTable(Table):
         return rows if expected == rows.dtypes else rows.select(*(identifier(name) for name, _ in expected))
 
     def _files_with_keys(self, contents: _Contents, rows: DataFrame, keys: Sequence[str]) -> set[str]:
-        key = F.struct(*keys).alias("key")
-        places = self._scan(contents, contents.paths).select(key, "_metadata.file_path").distinct()
-        files = places.join(rows.select(key), "key", "left_semi").select("file_path").distinct()
+        """Only the key columns are read, and of them only the row groups within the range of the first key."""
+        first = F.col(keys[0])
+        (span,) = rows.agg(F.min(first).alias("low"), F.max(first).alias("high")).toArrow().to_pylist()
+        stored = self._scan(contents, contents.paths).where(first.isNull() | first.between(span["low"], span["high"]))
+        matches = lookup(stored.select(*keys, "_metadata.file_path"), rows.select(*keys), keys, "left_semi")
+        files = matches.select("file_path").distinct()
         return {path_of_uri(row.file_path) for row in files.collect()}
 
     def _paths_without(self, contents: _Contents, files: set[str]) -> list[str]:

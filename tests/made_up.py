@@ -17,7 +17,7 @@ SPEC = FeatureSpec(
     {name: Scaler(3.25, 1.5) for name in schema.AMOUNTS} | {name: Scaler(30.5, 12.25, 31.0) for name in schema.NUMERICS}
 )
 
-_ODD_TEXTS = (None, "", "None", "nan", "yes", "Yes ", "dsl", "é", "é", "👍👍👍👍👍", "a'`\\\"", "${x}", "�")
+_ODD_TEXTS = (None, "", "None", "nan", "yes", "Yes ", "dsl", "é", "e\u0301", "👍👍👍👍👍", "a'`\\\"", "${x}", "\ufffd")
 _ODD_INTS = (None, -1, 0, 2147483647, -2147483648)
 _ODD_AMOUNTS = (None, Decimal("-5.00"), Decimal("0.00"), Decimal("0.01"), Decimal("99999999.99"))
 
@@ -26,7 +26,8 @@ def event(event_id, **changes):
     """A clean raw event."""
     row = {name: labels[1] for name, labels in schema.BINARY_LABELS.items()}
     row |= {name: levels[0] for name, levels in schema.CATEGORY_LEVELS.items()}
-    row |= {one.name: 37 if one.data_type == schema.INT else Decimal("65.60") for one in schema.ATTRIBUTES if not one.is_text}
+    numbers = {schema.INT: 37, schema.MONEY: Decimal("65.60")}
+    row |= {one.name: numbers[one.data_type] for one in schema.ATTRIBUTES if not one.is_text}
     return {"event_id": event_id, **row, "customer_status": "Stayed", "event_timestamp": NOON, **changes}
 
 
@@ -119,7 +120,8 @@ def odd_features(count=120, seed=0, days=2):
         row = feature_row(chance.choice((7, chance.randrange(900, 1100), chance.randrange(10**12))))
         row |= {name: chance.choices((0, 1, 2), (60, 39, 1))[0] for name in schema.FEATURES}
         if chance.random() < 0.9:
-            row |= {name: chance.choice((0.5, -0.0, chance.gauss(0, 1), chance.gauss(0, 9))) for name in schema.SCALED_FEATURES}
+            for name in schema.SCALED_FEATURES:
+                row[name] = chance.choice((0.5, -0.0, chance.gauss(0, 1), chance.gauss(0, 9)))
         else:
             row |= dict.fromkeys(schema.SCALED_FEATURES, 0.0)
         row |= {"customer_status": chance.randint(0, 1), "event_timestamp": _moment(chance, days)}
@@ -133,7 +135,8 @@ def odd_predictions(count=120, seed=1):
     for number, features in enumerate(odd_features(count, seed, days=0.2)):
         probability = chance.choice((None, float("nan"), 0.0, 1.0, 0.5, 0.75, chance.random(), chance.random()))
         shared = {name: features[name] for name in (*schema.FEATURES, "customer_status")}
-        rows.append(prediction(5 * number, features["event_id"], probability, uploaded_date=features["event_timestamp"], **shared))
+        shared["uploaded_date"] = features["event_timestamp"]
+        rows.append(prediction(5 * number, features["event_id"], probability, **shared))
     return rows
 
 
@@ -158,7 +161,8 @@ def odd_cells(count=90, seed=3):
     rows = []
     for number, row in enumerate(odd_events(count, seed)):
         cells = {one.name: None if row.get(one.name) is None else str(row[one.name]) for one in schema.CUSTOMER_FIELDS}
-        rows.append({"record_no": 2 * number} | {name: chance.choice(odd) if chance.random() < 0.1 else cell for name, cell in cells.items()})
+        cells = {name: chance.choice(odd) if chance.random() < 0.1 else cell for name, cell in cells.items()}
+        rows.append({"record_no": 2 * number, **cells})
     return rows
 
 

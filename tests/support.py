@@ -94,8 +94,9 @@ def _kind(arrow_type):
 
 def _order(row):
     values = [row[name] for name in sorted(row)]
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in values if not isinstance(value, float)]
-    return repr(exact), [-math.inf if math.isnan(value) else round(value, 7) for value in values if isinstance(value, float)]
+    doubles = [-math.inf if math.isnan(value) else round(value, 7) for value in values if isinstance(value, float)]
+    others = (value for value in values if not isinstance(value, float))
+    return repr([value.timestamp() if isinstance(value, datetime) else value for value in others]), doubles
 
 
 def _same(got, wanted):

@@ -27,12 +27,13 @@ from tests.support import assert_same_rows, frame, records, run_sql
 CONTENTS = [
     "",
     "\n\r\n",
-    "﻿",
+    "\ufeff",
     "Age,City",
     "City,Age\nA,1\n\n\r\nB,2",
-    "﻿Age,Notes,City\r\n1,x,A\r\n2\r\n3,x,C,stray\r\n4,x,D,\r\n",
+    "\ufeffAge,Notes,City\r\n1,x,A\r\n2\r\n3,x,C,stray\r\n4,x,D,\r\n",
     '\n"City","Churn Reason",Age\n"A, Upper","said ""no""\r\n\r\ntwice","5"\n"desk\\",back\\slash,6\n',
     'City,Zip Code,Offer\n 5" disk ,007,"None"\n"",,NA\n \n,,\n"""",x\ry,none\n',
+    "Age\n" + "\n".join(map(str, range(1001))),
     "city,AGE, Age\nA,1,2\n",
     'City\n""\n"' + "long, " * 50_000 + '"\n',
 ]
@@ -41,10 +42,13 @@ CONTENTS = [
 def plain_cells(file_id, content):
     """The records of one file by Python's CSV reader, and the number of those with too many cells."""
     csv.field_size_limit(10**7)
-    lone_returns_hidden = content.removeprefix("﻿").replace("\r\n", "\0").replace("\r", "\1").replace("\0", "\r\n")
+    lone_returns_hidden = content.removeprefix("\ufeff").replace("\r\n", "\0").replace("\r", "\1").replace("\0", "\r\n")
     header, *lines = [line for line in csv.reader(io.StringIO(lone_returns_hidden, newline="")) if line] or [[]]
-    named = [dict(zip(header, (cell.replace("\1", "\r") for cell in line))) for line in lines if len(line) <= len(header)]
-    rows = [{"file_id": file_id} | {one.name: row.get(one.display_name) for one in schema.CUSTOMER_FIELDS} for row in named]
+    rows = []
+    for line in lines:
+        if len(line) <= len(header):
+            row = dict(zip(header, (cell.replace("\1", "\r") for cell in line)))
+            rows.append({"file_id": file_id} | {one.name: row.get(one.display_name) for one in schema.CUSTOMER_FIELDS})
     return rows, len(lines) - len(rows)
 
 
@@ -53,8 +57,8 @@ def plain_typed(cells):
 
 
 def assert_split_as_by_python(spark, contents):
-    files = frame(spark, ({"file_id": n, "content": text} for n, text in enumerate(contents)), schema.CUSTOMER_FILE_SCHEMA)
-    split = split_csv_files(files.drop("file_name"))
+    files = ({"file_id": n, "content": text} for n, text in enumerate(contents))
+    split = split_csv_files(frame(spark, files, schema.CUSTOMER_FILE_SCHEMA).drop("file_name"))
     expected = [plain_cells(*file) for file in enumerate(contents)]
     assert_same_rows(records(well_formed_records(split)), [row for rows, _ in expected for row in rows])
     assert overlong_records(split).count() == sum(overlong for _, overlong in expected)
@@ -72,7 +76,8 @@ def test_random_files(spark):
         writer = csv.writer(text, lineterminator=chance.choice(("\n", "\r\n")))
         writer.writerow(chance.sample(["City", "Offer", "Age", "Notes", "Churn Reason"], 3))
         for _ in range(chance.randrange(6)):
-            writer.writerow("".join(chance.choices('a ,"\\\né', k=chance.randrange(5))) for _ in range(chance.randrange(5)))
+            lengths = chance.choices(range(5), k=chance.randrange(5))
+            writer.writerow("".join(chance.choices('a ,"\\\né', k=length)) for length in lengths)
         contents.append(text.getvalue())
     assert_split_as_by_python(spark, contents)
 

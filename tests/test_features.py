@@ -29,7 +29,9 @@ def column_of(rows, name):
     return [row[name] for row in records(rows.orderBy("event_id"))]
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${spark.app.name}", "`tick`", "a\nb\0", "%_", 0.1 + 0.2, -1e-320])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\", "${spark.app.name}", "`tick`", "a\nb\0", "%_", 0.1 + 0.2, -1e-320]
+)
 def test_quoting_keeps_any_value(spark, value):
     quoted = spark.range(1).selectExpr(f"{literal(value)} AS {identifier('a.`b')}")
     assert records(quoted) == [{"a.`b": value}]
@@ -130,7 +132,7 @@ def test_decoding_undoes_encoding_for_clean_values(spark):
     )
     (gold,) = records(to_gold(scored, made_up.SPEC, utc("2025-07-01T00:00:00")))
     assert {name: gold.get(name) for name in event} == event | {"customer_status": None}
-    assert (gold["churn_prediction"], gold["churn_probability"], gold["churn_probability_class_0"]) == ("No", 12.35, 87.65)
+    assert [gold[name] for name in (*schema.SCORES, "churn_probability")] == ["No", 87.65, 12.35, 12.35]
     assert gold["uploaded_date"] == utc("2025-07-01T00:00:00")
 
 
@@ -138,7 +140,8 @@ def test_gold_text_is_plain_and_never_says_nan(spark):
     barely_negative, huge = (-0.002 - 0.2318) / 0.8403, 1e300
     row = made_up.prediction(3, 1, 0.005, total_refunds_log_scaled=barely_negative, total_charges_log_scaled=huge)
     row["churn_probability_class_0"] = float("nan")
-    (text,) = records(to_gold_text(frame(spark, [row], schema.PREDICTION_SCHEMA), published_at=utc("2025-07-01T00:00:00.5")))
+    predictions = frame(spark, [row], schema.PREDICTION_SCHEMA)
+    (text,) = records(to_gold_text(predictions, published_at=utc("2025-07-01T00:00:00.5")))
     assert len(text) == 33
     assert (text["total_refunds"], text["total_charges"], text["offer"]) == ("0.00", None, None)
     assert (text["churn_probability"], text["churn_probability_class_0"]) == ("0.50", None)

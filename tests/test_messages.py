@@ -16,9 +16,9 @@ from tests import made_up, plain
 from tests.support import assert_same_rows, frame, records, utc
 
 SYNTAX = [
-    None, "", " \t\r\n", " ", "{}", " {\n} ", "null", "17", '"ping"', '""', "[]", "[{}]", "{oops", "{} x", "{}{}",
+    None, "", " \t\r\n", "\xa0", "{}", " {\n} ", "null", "17", '"ping"', '""', "[]", "[{}]", "{oops", "{} x", "{}{}",
     "{},{}", "{},", "{}]", '{}],"items":[{}', '{}]} ', "{'Age': 1}", "{Age: 1}", '{"Age": 1,}', '{"Age": 01}',
-    '{"Age": NaN}', '{"note": Infinity}', '{"note": [1,,2]}', '{"note": "\\q"}', '{"Offer": "a\tb"}', "﻿{}",
+    '{"Age": NaN}', '{"note": Infinity}', '{"note": [1,,2]}', '{"note": "\\q"}', '{"Offer": "a\tb"}', "\ufeff{}",
     '{"Age": 1} // fine', '{"Age": +1}', '{"Age": 1.}', '{"Age": 0123456789012345678}', '{"guard": "x", "corrupt": 1}',
 ]
 MEMBERS = [
@@ -29,7 +29,8 @@ MEMBERS = [
     '"Monthly Charge": 1.005', '"Monthly Charge" : 1.00499999999999999999', '"Total Charges": 99999999.994',
     '"Total Charges": 99999999.995', '"Total Charges": 123456789012345678901234567890123456789012345',
     '"Married": "Maybe"', '"Married": "Maybe "', '"Married": "Yes👍👍"', '"Married": "\\u0059es"', '"Married": false',
-    '"Married": 123456', '"Offer": {"a": [1, null]}', '"Offer": "None"', '"Offer": "\\"Age\\": 1.00499999999999999999,"',
+    '"Married": 123456', '"Offer": {"a": [1, null]}', '"Offer": "None"',
+    '"Offer": "\\"Age\\": 1.00499999999999999999,"',
     '"timestamp": 1, "Total Refunds": "x", "Gender": "Rather not say"',
 ]
 TIMES = [
@@ -127,5 +128,5 @@ def test_stand_in_events_are_dated_messages(spark, data_dir):
 def test_kafka_records_become_messages(spark):
     layout = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     kafka = spark.createDataFrame([(None, '{"Offer": "été"}'.encode(), "events", 3, 9, made_up.NOON)], layout)
-    assert from_kafka_records(kafka).dtypes == [(one.name, one.dataType.simpleString()) for one in schema.MESSAGE_SCHEMA]
+    assert from_kafka_records(kafka).dtypes == frame(spark, [], schema.MESSAGE_SCHEMA).dtypes
     assert records(from_kafka_records(kafka)) == [made_up.message(9, '{"Offer": "été"}', partition=3)]

@@ -73,7 +73,8 @@ def test_ingest(spark, warehouse, in_instalments, folder, into):
     assert_matches_sql(raw.read(), ingest_sql.INGESTED_EVENTS, folder)
     assert_matches_sql(refused, ingest_sql.QUARANTINED_MESSAGES, folder)
     for row in ingest_positions(raw.read(), refused).collect():
-        offsets = [one["topic_offset"] for one in TABLES["event_messages"] if one["topic_partition"] == row.topic_partition]
+        own = (one for one in TABLES["event_messages"] if one["topic_partition"] == row.topic_partition)
+        offsets = [one["topic_offset"] for one in own]
         assert (row.distinct_ids + row.rejected_rows, row.last_offset) == (len(offsets), max(offsets))
 
 
@@ -131,7 +132,8 @@ def test_an_equal_or_older_prediction_leaves_its_gold_row_untouched(spark, wareh
     ids=["values", "statistics", "health", "risk"],
 )
 def test_running_aggregates(in_instalments, folder, name, aggregate, keys, sql):
-    assert_matches_sql(in_instalments(name, lambda rows, target, run: run.upsert(aggregate(rows), target, keys)), sql, folder)
+    stored = in_instalments(name, lambda rows, target, run: run.upsert(aggregate(rows), target, keys))
+    assert_matches_sql(stored, sql, folder)
 
 
 def test_a_standing_stream_follows_appends_and_ignores_rewrites(spark, warehouse):
