@@ -13,7 +13,7 @@ from ebbwatch.functions.numbers import nan_as_null
 from ebbwatch.functions.quoting import identifier
 from ebbwatch.functions.times import instant
 from ebbwatch.operators.columns import project
-from ebbwatch.operators.joins import lookup
+from ebbwatch.operators.joins import having_keys, lookup
 from ebbwatch.session import materialize
 
 
@@ -28,8 +28,12 @@ def start_of_day(mark: datetime | None) -> datetime | None:
 
 
 def absent_from(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events, one row per id, whose `event_id` none of the stored rows has."""
-    return events.join(stored.select("event_id").distinct(), "event_id", "left_anti").select(*events.columns)
+    """The events whose `event_id` none of the stored rows has.
+
+    Only ids are shuffled to find them, and while they are few, whole events are not shuffled at all.
+    """
+    offered, present = (rows.select("event_id").distinct() for rows in (events, stored))
+    return having_keys(events, materialize(offered.join(present, "event_id", "left_anti")))
 
 
 def overriding(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,17 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.quoting import identifier
 from ebbwatch.session import materialize, shuffle_partitions
 
-BROADCAST_SETTING = "spark.ebbwatch.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes of data-dependent lookup values that a job sends to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The most bytes of a table that the session allows to be sent to every executor."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(BROADCAST_SETTING).strip().lower()).groups()
+    return int(amount) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat columns against the broadcast limit."""
+    """Measure a table of flat columns against the broadcast limit, where Spark would only estimate."""
     texts = [f"coalesce(octet_length({identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{8 * len(table.columns)}L", *texts])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_limit(table.sparkSession)
@@ -44,6 +45,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted_join(rows, table, keys, how)
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in `wanted`, a materialized table of distinct keys.
+
+    The range of the first key column becomes a filter, so that files and databases skip most other rows.
+    """
+    first = F.col(wanted.columns[0])
+    (span,) = wanted.agg(F.min(first).alias("low"), F.max(first).alias("high")).toArrow().to_pylist()
+    near = rows.where(first.isNull() | first.between(span["low"], span["high"]))
+    return lookup(near, wanted, wanted.columns, "left_semi")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that gives each key as many tasks as its share of `rows` calls for."""
     fair_share = rows.count() // shuffle_partitions(rows.sparkSession) + 1

@@ -19,6 +19,7 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # The JVM does not compile longer methods, and wide projections generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike Spark's default, this type has statistics, by which a time cursor skips old row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

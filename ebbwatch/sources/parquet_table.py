@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbwatch.functions.quoting import identifier
-from ebbwatch.operators.joins import broadcast_limit, lookup
+from ebbwatch.operators.joins import having_keys
 from ebbwatch.operators.ordering import PART, number_across_parts
 from ebbwatch.session import materialize
 from ebbwatch.sources.files import Location, path_of_uri
@@ -32,6 +32,9 @@ from ebbwatch.sources.table import Batch, Table
 
 _APPENDED, _REWRITTEN, _CONTENTS = "appended", "rewritten", "contents.json"
 
+# Numbering rows by file sends each file's path to every executor, some 50 MB for this many.
+_MOST_NUMBERED_FILES = 250_000
+
 
 @dataclass(frozen=True)
 class _Contents:
@@ -91,7 +94,7 @@ class ParquetTable(Table):
         """Number the rows by their place in their file, which needs neither a sort nor a copy."""
         scan = self.read()
         uris = scan.inputFiles()
-        if not uris or sum(map(len, uris)) > broadcast_limit(self.spark):
+        if not 0 < len(uris) <= _MOST_NUMBERED_FILES:
             return super().read_numbered(name)
         sizes = dict(scan.groupBy("_metadata.file_path").count().collect())
         places = f"_metadata.file_path AS {PART}", f"_metadata.row_index AS {name}"
@@ -176,12 +179,8 @@ class ParquetTable(Table):
         return rows if expected == rows.dtypes else rows.select(*(identifier(name) for name, _ in expected))
 
     def _files_with_keys(self, contents: _Contents, rows: DataFrame, keys: Sequence[str]) -> set[str]:
-        """Only the key columns are read, and of them only the row groups within the range of the first key."""
-        first = F.col(keys[0])
-        (span,) = rows.agg(F.min(first).alias("low"), F.max(first).alias("high")).toArrow().to_pylist()
-        stored = self._scan(contents, contents.paths).where(first.isNull() | first.between(span["low"], span["high"]))
-        matches = lookup(stored.select(*keys, "_metadata.file_path"), rows.select(*keys), keys, "left_semi")
-        files = matches.select("file_path").distinct()
+        places = self._scan(contents, contents.paths).select(*keys, "_metadata.file_path")
+        files = having_keys(places, rows.select(*keys)).select("file_path").distinct()
         return {path_of_uri(row.file_path) for row in files.collect()}
 
     def _paths_without(self, contents: _Contents, files: set[str]) -> list[str]:
