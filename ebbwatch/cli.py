@@ -23,6 +23,8 @@ from ebbwatch.sources.csv_files import read_customer_csv
 from ebbwatch.sources.database import Database
 from ebbwatch.sources.topic import FolderTopic, KafkaTopic, Topic
 from ebbwatch.sources.warehouse import Warehouse
+from ebbwatch.streaming.ingest import ingest_messages
+from ebbwatch.streaming.run import StreamRun
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -82,11 +84,26 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         checkpoint = warehouse.checkpoint("database_ingest")
         event_flow.run_database_stages(database, checkpoint, messages, model, options.stages)
     else:
-        event_flow.run_stages(warehouse, messages, model, options.stages)
+        event_flow.run_stages(warehouse, messages, model, options.stages, options.upsert_gold)
         if "publish" in options.stages:
             warehouse.table(event_flow.GOLD).register(options.namespace, event_flow.GOLD)
 
 
+def listen(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest the topic into the warehouse continuously, until the process is stopped."""
+    warehouse = Warehouse(spark, options.warehouse)
+    raw, quarantine = map(warehouse.table, (event_flow.RAW, event_flow.QUARANTINE))
+    standing = StreamRun(warehouse.checkpoint("ingest"), options.every)
+    ingest_messages(_topic(spark, options).stream(), raw, quarantine, standing).awaitTermination()
+
+
+def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Encode, score and publish all of the warehouse's events again with the promoted model."""
+    warehouse = Warehouse(spark, options.warehouse)
+    event_flow.rebuild_history(warehouse, _registry(spark, options).load())
+    warehouse.table(event_flow.GOLD).register(options.namespace, event_flow.GOLD)
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the feature table with one row per event, and list the folders that it no longer needs."""
     table = Warehouse(spark, options.warehouse).table(event_flow.FEATURES)
@@ -122,13 +139,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    warehouse, customers, topic, forest = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, customers, topic, forest, names = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, help="the folder for tables, stream positions and models")
     customers.add_argument("--customers", required=True, help="the labelled CSV file, or a folder of such files")
     topic.add_argument("--topic", default="events", help="the name of the event topic")
     topic.add_argument("--kafka", metavar="SERVERS", help="Kafka brokers; without them the topic is a folder")
     forest.add_argument("--trees", type=int, default=ForestParams.trees)
     forest.add_argument("--depth", type=int, default=ForestParams.max_depth)
+    names.add_argument("--namespace", default="churn", help="the schema in Spark's catalog or in the database")
 
     command(train, warehouse, customers, forest).add_argument(
         "--tune", action="store_true", help="search the full grid instead of using --trees and --depth"
@@ -140,12 +158,14 @@ def _parser() -> argparse.ArgumentParser:
     producing.add_argument("--count", type=int, help="by default as many as the file has records")
     producing.add_argument("--seed", type=int, default=0)
 
-    running = command(run, warehouse, topic)
+    running = command(run, warehouse, topic, names)
     running.add_argument("--stages", nargs="+", choices=event_flow.STAGES, default=event_flow.STAGES)
-    running.add_argument("--namespace", default="churn", help="the schema in Spark's catalog or in the database")
+    running.add_argument("--upsert-gold", action="store_true", help="merge into the warehouse's gold table")
     running.add_argument("--jdbc-url", help="keep the tables in this database instead of in the warehouse")
     running.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties")
 
+    command(listen, warehouse, topic).add_argument("--every", default="1 minute", help="the time between batches")
+    command(rebuild, warehouse, names)
     command(compact, warehouse)
 
     querying = command(query)

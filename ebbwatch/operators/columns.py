@@ -50,6 +50,11 @@ def summary_table(spark: SparkSession, rows: Sequence[tuple], layout: str) -> Da
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def only_row(summary: DataFrame) -> tuple:
+    """The values of a one-row result. Timestamps come with their zone, which `first` would drop."""
+    return tuple(column[0].as_py() for column in summary.toArrow().columns)
+
+
 def with_every(summary: DataFrame, key: str, values: Sequence[str | int]) -> DataFrame:
     """A summary with one row for each of the key's values, all NULL for those that had no input."""
     listed = ", ".join(literal(value) if isinstance(value, str) else str(value) for value in values)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.quoting import identifier
+from ebbwatch.operators.columns import only_row
 from ebbwatch.session import materialize, shuffle_partitions
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -51,8 +52,7 @@ def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     The range of the first key column becomes a filter, so that files and databases skip most other rows.
     """
     first = F.col(wanted.columns[0])
-    (span,) = wanted.agg(F.min(first).alias("low"), F.max(first).alias("high")).toArrow().to_pylist()
-    near = rows.where(first.isNull() | first.between(span["low"], span["high"]))
+    near = rows.where(first.isNull() | first.between(*only_row(wanted.agg(F.min(first), F.max(first)))))
     return lookup(near, wanted, wanted.columns, "left_semi")
 
 

@@ -89,9 +89,14 @@ def running_totals(
     return placed.withColumns(added).drop(GROUP, RANGE, "_carried")
 
 
-def number_rows(rows: DataFrame, name: str, start: int = 0) -> tuple[DataFrame, int]:
-    """Number the rows without gaps in the order in which they come; also return how many there are."""
-    placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+def number_rows(rows: DataFrame, name: str, start: int = 0, fixed_partitions: bool = False) -> tuple[DataFrame, int]:
+    """Number the rows without gaps in the order in which they come; also return how many there are.
+
+    The partitions are counted first and must then keep their rows. They are materialized for that,
+    unless they are `fixed_partitions` already, as those of a micro-batch are.
+    """
+    placed = rows.withColumn(name, F.monotonically_increasing_id())
+    placed = placed if fixed_partitions else materialize(placed)
     placed = placed.withColumns({PART: F.shiftright(name, PLACE_BITS), name: F.col(name) % 2**PLACE_BITS})
     sizes = dict(placed.groupBy(PART).count().collect())
     return number_across_parts(placed, sizes, name, start), sum(sizes.values())

@@ -153,8 +153,6 @@ STAY_PROBABILITY = "churn_probability_class_0"
 CHURN_PROBABILITY = "churn_probability_class_1"
 SCORES = (PREDICTION, STAY_PROBABILITY, CHURN_PROBABILITY)
 
-MESSAGE_POSITION = ("topic_partition", "topic_offset")
-
 
 def _table(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])

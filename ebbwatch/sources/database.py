@@ -11,13 +11,14 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from ebbwatch.functions.numbers import nan_as_null
 from ebbwatch.functions.quoting import identifier
-from ebbwatch.operators.columns import project, unchanged
+from ebbwatch.operators.columns import only_row, project, unchanged
 from ebbwatch.session import materialize
 from ebbwatch.sources.table import Batch, Table
 
@@ -65,6 +66,7 @@ class Database:
             return cls(spark, url, namespace)
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
+        # Derby would otherwise leave a log file in the working directory.
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, "jdbc:derby:memory:ebbwatch;create=true", namespace, connections=4)
@@ -196,8 +198,12 @@ class DatabaseTable(Table):
             removal = [f"DROP TABLE {self.full_name}"] if self.exists() else []
             self.database.execute(*removal, *self._adoption_of(draft))
 
-    def _greatest(self, column: str) -> DataFrame:
-        return self.database.query(f'SELECT MAX("{_plain_name(column)}") AS high FROM {self.full_name}')
+    def highest(self, column: str) -> int | datetime | None:
+        """The database works it out, and only the answer travels."""
+        if not self.exists():
+            return None
+        answer = self.database.query(f'SELECT MAX("{_plain_name(column)}") AS high FROM {self.full_name}')
+        return only_row(answer)[0]
 
     @contextmanager
     def _draft(self, rows: DataFrame) -> Iterator[DatabaseTable]:

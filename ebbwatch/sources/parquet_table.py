@@ -17,12 +17,13 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbwatch.functions.quoting import identifier
+from ebbwatch.functions.times import from_unix_micros
 from ebbwatch.operators.joins import having_keys
 from ebbwatch.operators.ordering import PART, number_across_parts
 from ebbwatch.session import materialize
@@ -43,6 +44,8 @@ class _Contents:
     paths: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     last_batches: dict[str, int] = field(default_factory=dict)
+    # Per column, a version since which rows were only appended, and the highest value at that version.
+    marks: dict[str, Sequence] = field(default_factory=dict)
 
     @property
     def columns(self) -> T.StructType:
@@ -61,6 +64,7 @@ class ParquetTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
+        self._marks: dict[str, tuple[int, int | None]] = {}
 
     @property
     def version(self) -> int:
@@ -87,18 +91,31 @@ class ParquetTable(Table):
     def read_written_since(self, version: int) -> DataFrame:
         """The stored rows that were written after that version."""
         contents = self._existing()
-        later = tuple(f"{self._folder(number)}/" for number in range(version + 1, contents.version + 1))
-        return self._scan(contents, [path for path in contents.paths if path.startswith(later)])
+        return self._scan(contents, self._paths_since(contents, version))
 
-    def read_numbered(self, name: str) -> tuple[DataFrame, int]:
+    def read_numbered(self, name: str, start: int = 0) -> tuple[DataFrame, int]:
         """Number the rows by their place in their file, which needs neither a sort nor a copy."""
         scan = self.read()
         uris = scan.inputFiles()
         if not 0 < len(uris) <= _MOST_NUMBERED_FILES:
-            return super().read_numbered(name)
+            return super().read_numbered(name, start)
         sizes = dict(scan.groupBy("_metadata.file_path").count().collect())
         places = f"_metadata.file_path AS {PART}", f"_metadata.row_index AS {name}"
-        return number_across_parts(spread_scan(scan, uris).selectExpr("*", *places), sizes, name), sum(sizes.values())
+        placed = spread_scan(scan, uris).selectExpr("*", *places)
+        return number_across_parts(placed, sizes, name, start), sum(sizes.values())
+
+    def highest(self, column: str) -> int | datetime | None:
+        """The next append saves the answer, so that a scheduled job only ever scans what it added last."""
+        contents = self._contents()
+        if contents.version == 0:
+            return None
+        version, known = contents.marks.get(column, (0, None))
+        unseen = self._scan(contents, self._paths_since(contents, version) if version else contents.paths)
+        is_time = isinstance(contents.columns[column].dataType, T.TimestampType)
+        found = unseen.selectExpr(f"unix_micros(max({column}))" if is_time else f"max({column})").first()[0]
+        greatest = max({known, found} - {None}, default=None)
+        self._marks[column] = contents.version, greatest
+        return from_unix_micros(greatest) if is_time else greatest
 
     def stream(self) -> DataFrame:
         """All rows that are ever appended, each once, as soon as their write is complete."""
@@ -107,6 +124,8 @@ class ParquetTable(Table):
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         contents = self._contents(rows.schema)
         if not contents.holds(batch):
+            current = {column: mark for column, mark in self._marks.items() if mark[0] == contents.version}
+            contents = replace(contents, marks=contents.marks | current)
             self._commit(contents.including(batch), self._conformed(rows, contents), _APPENDED)
 
     def holds(self, batch: Batch) -> bool:
@@ -114,8 +133,8 @@ class ParquetTable(Table):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """With `partition_by`, there is one folder per value, and the table can only be replaced again."""
-        emptied = replace(self._contents(), schema=rows.schema.jsonValue(), paths=(), partition_by=partition_by)
-        self._commit(emptied, rows)
+        emptied = replace(self._contents(), paths=(), marks={})
+        self._commit(replace(emptied, schema=rows.schema.jsonValue(), partition_by=partition_by), rows)
 
     def merge(
         self,
@@ -137,24 +156,35 @@ class ParquetTable(Table):
             rows = materialize(rows)
             if touched := self._files_with_keys(contents, rows, keys):
                 rows = self._conformed(combine(self._scan(contents, sorted(touched)), rows), contents)
-                contents = replace(contents, paths=self._paths_without(contents, touched))
+                contents = replace(contents, paths=self._paths_without(contents, touched), marks={})
         self._commit(contents.including(batch), rows)
 
     def register(self, namespace: str, name: str) -> None:
         """Point a view in Spark's catalog at the present contents, for dashboards and other SQL clients."""
-        scans = " UNION ALL ".join(f"SELECT * FROM parquet.{identifier(path)}" for path in self._existing().paths)
+        paths, prefix = self._existing().paths, f"{self.root}/"
+        own = ",".join(path.removeprefix(prefix) for path in paths if path.startswith(prefix))
+        patterns = [path for path in paths if not path.startswith(prefix)] + ([f"{prefix}{{{own}}}"] if own else [])
+        scans = " UNION ALL ".join(f"SELECT * FROM parquet.{identifier(pattern)}" for pattern in patterns)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(namespace)}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {identifier(namespace)}.{identifier(name)} AS {scans}")
 
     def superseded_folders(self) -> list[str]:
         """The version folders that no longer hold any of the table's rows, for a retention job."""
-        contents, prefix = self._contents(), f"{self.root}/"
-        used = {int(path.removeprefix(prefix).partition("/")[0]) for path in contents.paths if path.startswith(prefix)}
+        contents = self._contents()
+        used = set(self._versions_of(contents.paths))
         return [str(self._folder(version)) for version in range(1, contents.version) if version not in used]
 
     def _folder(self, version: int) -> Location:
         return self.root / f"{version:08d}"
 
+    def _versions_of(self, paths: Sequence[str]) -> list[int]:
+        """The version that wrote each path; 0 for the path that the table started with."""
+        prefix = f"{self.root}/"
+        return [int(path.removeprefix(prefix).partition("/")[0]) if path.startswith(prefix) else 0 for path in paths]
+
+    def _paths_since(self, contents: _Contents, version: int) -> list[str]:
+        return [path for path, written in zip(contents.paths, self._versions_of(contents.paths)) if written > version]
+
     def _contents(self, schema_if_new: T.StructType | None = None) -> _Contents:
         if version := self.version:
             return _Contents(**json.loads((self._folder(version) / _CONTENTS).read_text()))

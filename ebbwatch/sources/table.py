@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ebbwatch.functions.times import from_unix_micros
 from ebbwatch.operators.ordering import number_rows
 
 
@@ -47,18 +46,10 @@ class Table(ABC):
     def replace(self, rows: DataFrame) -> None:
         """Swap in new contents, which may be computed from the old. A failure keeps the old."""
 
+    @abstractmethod
     def highest(self, column: str) -> int | datetime | None:
-        """The greatest value of a column; None if the table is absent or has no value there."""
-        if not self.exists():
-            return None
-        greatest = self._greatest(column)
-        if isinstance(greatest.schema[0].dataType, T.TimestampType):
-            return from_unix_micros(greatest.toDF("mark").selectExpr("unix_micros(mark)").first()[0])
-        return greatest.first()[0]
-
-    def read_numbered(self, name: str) -> tuple[DataFrame, int]:
-        """The stored rows numbered from 0 without gaps, and their count."""
-        return number_rows(self.read(), name)
-
-    def _greatest(self, column: str) -> DataFrame:
-        return self.read().selectExpr(f"max({column})")
+        """The greatest whole number or timestamp in a column; None if it has none or the table is absent."""
+
+    def read_numbered(self, name: str, start: int = 0) -> tuple[DataFrame, int]:
+        """The stored rows numbered without gaps, and their count."""
+        return number_rows(self.read(), name, start)

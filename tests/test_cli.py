@@ -22,10 +22,10 @@ def test_from_a_customer_file_to_a_dashboard_view(spark, data_root, warehouse, t
     command("promote", "1")
     assert ModelRegistry(spark, warehouse.path("models")).load().forest.tree_count == 5
 
-    for seed, total in enumerate((40, 80)):
-        command("produce", "--customers", customers, "--count", "40", "--seed", str(seed))
+    for total, upkeep in ((40, ["compact"]), (80, ["rebuild", "--namespace", "retention"])):
+        command("produce", "--customers", customers, "--count", "40", "--seed", str(total))
         command("run", "--namespace", "retention")
-        command("compact")
+        command(*upkeep)
         assert spark.table("retention.gold").count() + warehouse.table("quarantine").read().count() == total
 
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from ebbwatch import schema
 from ebbwatch.model.forest import Forest
 from ebbwatch.model.registry import ChurnModel
+from ebbwatch.operators.feature_spec import FeatureSpec, Scaler
 from ebbwatch.operators.history import overriding
 from ebbwatch.plans import event_flow
 from ebbwatch.plans.loading import publish_events
@@ -181,6 +182,18 @@ def test_stages_can_stop_anywhere_and_run_alone(spark, warehouse, folder, forest
     assert_matches_sql(gold, publishing_sql.MESSAGE_RISKS, folder, ["row_id", "event_id", "uploaded_date"])
 
 
+def test_history_is_rebuilt_for_a_new_model_and_then_extended_by_upserts(spark, warehouse, folder, forest):
+    topic, messages = warehouse.table("topic"), TABLES["event_messages"]
+    retired = ChurnModel(forest, FeatureSpec({name: Scaler(0.0, 1.0) for name in SPEC.scalers}))
+    topic.append(frame(spark, messages[:60], schema.MESSAGE_SCHEMA).coalesce(1))
+    event_flow.run_stages(warehouse, topic.stream(), retired, ["ingest", "transform"])
+    event_flow.rebuild_history(warehouse, ChurnModel(forest, SPEC))
+    topic.append(frame(spark, messages[60:], schema.MESSAGE_SCHEMA).coalesce(1))
+    event_flow.run_stages(warehouse, topic.stream(), ChurnModel(forest, SPEC), upsert_gold=True)
+    gold = warehouse.table(event_flow.GOLD).read()
+    assert_matches_sql(gold, publishing_sql.MESSAGE_RISKS, folder, ["row_id", "event_id", "uploaded_date"])
+
+
 @pytest.mark.parametrize("stages, complaint", [(["polish"], "Unknown"), (["ingest"], "messages"), (["score"], "model")])
 def test_stages_say_what_they_lack(warehouse, stages, complaint):
     with pytest.raises(ValueError, match=complaint):
