@@ -39,6 +39,8 @@ _MOST_NUMBERED_FILES = 250_000
 
 @dataclass(frozen=True)
 class _Contents:
+    """What one version of the table consists of. Version 0 is a table that does not exist yet."""
+
     version: int = 0
     schema: dict | None = None
     paths: Sequence[str] = ()
@@ -54,8 +56,11 @@ class _Contents:
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batches.get(batch.stream_id, -1)
 
+    def changed(self, **fields: object) -> _Contents:
+        return replace(self, **fields)
+
     def including(self, batch: Batch | None) -> _Contents:
-        return replace(self, last_batches=self.last_batches | {batch.stream_id: batch.number}) if batch else self
+        return self.changed(last_batches=self.last_batches | {batch.stream_id: batch.number}) if batch else self
 
 
 class ParquetTable(Table):
@@ -125,7 +130,7 @@ class ParquetTable(Table):
         contents = self._contents(rows.schema)
         if not contents.holds(batch):
             current = {column: mark for column, mark in self._marks.items() if mark[0] == contents.version}
-            contents = replace(contents, marks=contents.marks | current)
+            contents = contents.changed(marks=contents.marks | current)
             self._commit(contents.including(batch), self._conformed(rows, contents), _APPENDED)
 
     def holds(self, batch: Batch) -> bool:
@@ -133,8 +138,8 @@ class ParquetTable(Table):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """With `partition_by`, there is one folder per value, and the table can only be replaced again."""
-        emptied = replace(self._contents(), paths=(), marks={})
-        self._commit(replace(emptied, schema=rows.schema.jsonValue(), partition_by=partition_by), rows)
+        emptied = self._contents().changed(paths=(), marks={})
+        self._commit(emptied.changed(schema=rows.schema.jsonValue(), partition_by=partition_by), rows)
 
     def merge(
         self,
@@ -156,7 +161,7 @@ class ParquetTable(Table):
             rows = materialize(rows)
             if touched := self._files_with_keys(contents, rows, keys):
                 rows = self._conformed(combine(self._scan(contents, sorted(touched)), rows), contents)
-                contents = replace(contents, paths=self._paths_without(contents, touched), marks={})
+                contents = contents.changed(paths=self._paths_without(contents, touched), marks={})
         self._commit(contents.including(batch), rows)
 
     def register(self, namespace: str, name: str) -> None:
@@ -226,6 +231,6 @@ class ParquetTable(Table):
         draft, folder = self.root / f"drafts/{uuid.uuid4().hex}", self._folder(contents.version + 1)
         if rows is not None:
             rows.write.parquet(f"{draft}/{kind}", partitionBy=list(contents.partition_by))
-            contents = replace(contents, paths=[*contents.paths, f"{folder}/{kind}"])
-        (draft / _CONTENTS).write_text(json.dumps(asdict(replace(contents, version=contents.version + 1))))
+            contents = contents.changed(paths=[*contents.paths, f"{folder}/{kind}"])
+        (draft / _CONTENTS).write_text(json.dumps(asdict(contents.changed(version=contents.version + 1))))
         draft.rename(folder)
