@@ -26,11 +26,9 @@ def parse_number(text: str, data_type: T.DataType) -> str:
     approximate = f"try_cast({text} AS DOUBLE)"
     if isinstance(data_type, T.DoubleType):
         return f"IF({is_number_text(text)} AND abs({approximate}) < double('Infinity'), {approximate}, NULL)"
-    # An exponent such as e-999999999 is settled by magnitude; spelling it out would stall the task.
-    digits = (
-        f"CASE WHEN {text} RLIKE {_PLAIN_NUMBER} THEN {text}"
-        f" WHEN {is_number_text(text)} THEN IF(abs({approximate}) < 1e-20, '0', {text}) END"
-    )
+    # A vast exponent is settled by the number's magnitude; spelling it out would stall or fail the task.
+    moderate = f"CASE WHEN abs({approximate}) < 1e-20 THEN '0' WHEN abs({approximate}) < 1e20 THEN {text} END"
+    digits = f"CASE WHEN {text} RLIKE {_PLAIN_NUMBER} THEN {text} WHEN {is_number_text(text)} THEN {moderate} END"
     if isinstance(data_type, T.DecimalType):
         return f"try_cast({digits} AS {data_type.simpleString()})"
     return f"try_cast(try_cast({digits} AS DECIMAL(18, 0)) AS {data_type.simpleString()})"

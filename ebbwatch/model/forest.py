@@ -134,9 +134,9 @@ class Forest:
         if absent:
             raise ValueError(f"The rows lack the features {', '.join(absent)}")
         for index, trees in enumerate(self._broadcasts()):
-            rows = rows.withColumn("_part", _as_udf(walk, trees)(F.expr(feature_array())))
-            total = "zip_with(_sums, _part, (so_far, more) -> so_far + more)" if index else "_part"
-            rows = rows.withColumn("_sums", F.expr(total)).drop("_part")
+            rows = rows.withColumn("_latest", _as_udf(walk, trees)(F.expr(feature_array())))
+            total = "zip_with(_sums, _latest, (so_far, more) -> so_far + more)" if index else "_latest"
+            rows = rows.withColumn("_sums", F.expr(total)).drop("_latest")
             if len(self._groups) > 1:
                 rows = materialize(rows)
         return rows

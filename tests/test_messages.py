@@ -86,6 +86,22 @@ def test_known_values(spark, members, column, value):
     assert records(accepted_events(parsed(spark, [f"{{{members}}}"])))[0][column] == value
 
 
+def test_hostile_payloads_get_a_verdict_instead_of_an_error(spark):
+    deep = "[" * 100_000
+    reasons = {
+        f'{{"Offer": {deep}': "not_object",
+        f'{{"note": {deep}': "not_object",
+        json.dumps({"note": '"\\' * 500_000}): None,
+        json.dumps({"Age": "9" * 20_000}): "overflow",
+        json.dumps({"Age": " " * 500_000 + "x"}): "not_number",
+        json.dumps({"Age": "1e-99999999999999999999"}): None,
+        json.dumps({"Age": "1e99999999999999999999"}): "overflow",
+        json.dumps({"Age": "1e2147483647"}): "overflow",
+        '{"Offer": "\\ud800\\u0000"}': None,
+    }
+    assert [row.reason for row in parsed(spark, reasons).orderBy("topic_offset").collect()] == list(reasons.values())
+
+
 def test_each_message_is_either_accepted_or_kept_unchanged(spark):
     judged = parsed(spark, TRICKY)
     accepted, rejected = records(accepted_events(judged)), records(rejected_messages(judged))

@@ -85,6 +85,15 @@ def test_deduplication(in_instalments, folder):
     assert all(row in TABLES["raw_events"] for row in records(unique))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, warehouse):
+    source, target = warehouse.table("source"), warehouse.table("target")
+    event = frame(spark, [made_up.event(0)], schema.EVENT_SCHEMA).drop("event_id")
+    source.append(event.selectExpr("explode(sequence(1L, 50000L)) AS event_id", "*"))
+    query = deduplicate_stream(source.stream(), target, StreamRun(warehouse.checkpoint("job")))
+    assert target.read().count() == 1
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_encoding(in_instalments, folder):
     features = in_instalments("raw_events", lambda rows, target, run: encode_stream(rows, target, SPEC, run))
     assert_matches_sql(features, features_sql.FEATURES_ON_SAVED_SCALE, folder)
