@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -202,13 +203,17 @@ def _flatten(nodes: pa.Table, first_position: int) -> SimpleNamespace:
     for depth, parents in enumerate(tree_walk.inner_levels(children, roots), 1):
         depths[tree_of[parents]] = depth
     stayers, churners = nodes["class_0_count"].to_numpy(), nodes["class_1_count"].to_numpy()
+    tests, test_of = np.unique(np.where(splits[:, None], split[:, :2], 0), axis=0, return_inverse=True)
     return SimpleNamespace(
         node_ids=node_ids.to_numpy(),
-        feature=np.where(splits, split[:, 0], 0).astype(np.intp),
-        threshold=np.where(splits, split[:, 1], 0.0),
-        children=children.ravel(),
+        features=tests[:, 0].astype(np.intp),
+        thresholds=tests[:, 1],
+        test_of=test_of,
+        children=children,
         share=churners / (stayers + churners),
         roots=roots,
         depths=depths,
+        leaves=np.split(np.flatnonzero(~splits), np.bincount(tree_of[~splits]).cumsum()[:-1]),
+        spans=[range(*ends) for ends in pairwise([0, *np.bincount(tree_of).cumsum()])],
         first_position=first_position,
     )

@@ -1,8 +1,10 @@
 """Sending a batch of rows down decision trees, with NumPy, inside a task.
 
-`trees` is a namespace of flat arrays over all nodes: `feature` (a column of the batch), `threshold`,
-`children` (left and right in turn; a leaf is its own child) and `share` (of churners), and per tree
-its `roots` and `depths`. `values` has one row per input row and one column per feature.
+`values` has one row per input row and one column per feature. `trees` is a namespace of arrays:
+
+- per node: `children` (left and right; a leaf is its own child), `share` (of churners), and
+  `test_of`, its place in the distinct splits, which are listed in `features` and `thresholds`;
+- per tree: `roots`, `depths`, `leaves`, and `spans`, the range of its nodes.
 """
 
 from __future__ import annotations
@@ -13,6 +15,10 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
+# Sifting needs a bit per row and node, and a leaf's number within its tree must fit a byte.
+_MOST_SIFTED_NODES = 50_000
+_MOST_SIFTED_LEAVES = 256
+
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix that is stored column by column."""
@@ -22,54 +28,44 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.asfortranarray(values.reshape(len(vectors), width))
 
 
-def paths(trees: SimpleNamespace, values: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """For each tree, level by level, the node at which each row stands; the last level holds leaves."""
-    rows = np.arange(len(values))
-    cells, column_starts = values.ravel(order="F"), trees.feature * len(values)
-    for root, depth in zip(trees.roots, trees.depths):
-        levels = [np.full(len(values), root)]
-        for _ in range(depth):
-            nodes = levels[-1]
-            goes_right = cells[column_starts[nodes] + rows] > trees.threshold[nodes]
-            levels.append(trees.children[2 * nodes + goes_right])
-        yield levels
-
-
 def vote_sums(trees: SimpleNamespace, values: np.ndarray, sizes: list[int]) -> np.ndarray:
     """Per row and size, the leaf shares summed over the trees that are among the forest's first `size`."""
     sums = np.zeros((len(sizes), len(values)))
-    for position, levels in enumerate(paths(trees, values), trees.first_position):
-        sums[np.searchsorted(sizes, position, side="right"):] += trees.share[levels[-1]]
+    for position, ends in enumerate(_leaves(trees, values), trees.first_position):
+        sums[np.searchsorted(sizes, position, side="right"):] += trees.share[ends]
     return sums.T
 
 
 def credit_sums(trees: SimpleNamespace, values: np.ndarray) -> np.ndarray:
     """Per row, the change of share at the splits on each feature, followed by the sum of leaf shares."""
-    rows = np.arange(len(values))
-    sums = np.zeros((values.shape[1] + 1, len(values)))
-    for levels in paths(trees, values):
-        for parents, children in zip(levels, levels[1:]):
-            sums.ravel()[trees.feature[parents] * len(values) + rows] += trees.share[children] - trees.share[parents]
-        sums[-1] += trees.share[levels[-1]]
-    return sums.T
+    sums = np.zeros((len(values), values.shape[1] + 1))
+    for root, span, ends in zip(trees.roots, trees.spans, _leaves(trees, values)):
+        credits = np.zeros((len(span), sums.shape[1]))
+        for parents in inner_levels(trees.children, np.array([root])):
+            features = trees.features[trees.test_of[parents]]
+            for side in trees.children[parents].T:
+                credits[side - span.start] = credits[parents - span.start]
+                credits[side - span.start, features] += trees.share[side] - trees.share[parents]
+        credits[:, -1] = trees.share[span]
+        sums += credits[ends - span.start]
+    return sums
 
 
 def count_arrivals(trees: SimpleNamespace, batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Reduce a task's (features, label) rows to the class counts of the nodes that they pass."""
-    counts = np.zeros(2 * len(trees.share), np.int64)
+    counts = np.zeros((len(trees.share), 2), np.int64)
     for batch in batches:
         labels = batch.column(1).to_numpy()
-        for levels in paths(trees, as_matrix(batch.column(0), width)):
-            np.add.at(counts, 2 * levels[-1] + labels, 1)
-    counts, children = counts.reshape(-1, 2), trees.children.reshape(-1, 2)
-    for parents in reversed(list(inner_levels(children, trees.roots))):
-        counts[parents] = counts[children[parents]].sum(axis=1)
+        for ends in _leaves(trees, as_matrix(batch.column(0), width)):
+            np.add.at(counts.ravel(), 2 * ends + labels, 1)
+    for parents in reversed(list(inner_levels(trees.children, trees.roots))):
+        counts[parents] = counts[trees.children[parents]].sum(axis=1)
     reached = counts.any(axis=1)
     yield pa.record_batch([trees.node_ids[reached], *counts[reached].T], ["node_id", "class_0_count", "class_1_count"])
 
 
 def inner_levels(children: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
-    """The nodes that split, level by level from the roots; `children` has a pair for each node."""
+    """The nodes that split, level by level from the roots."""
     nodes, visited = roots, 0
     while len(nodes := nodes[children[nodes, 0] != nodes]):
         visited += len(nodes)
@@ -77,3 +73,43 @@ def inner_levels(children: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray
             raise ValueError("The nodes do not form trees")
         yield nodes
         nodes = children[nodes].ravel()
+
+
+def _leaves(trees: SimpleNamespace, values: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, the leaf that each row ends in."""
+    is_small = len(trees.share) <= _MOST_SIFTED_NODES and max(map(len, trees.leaves)) <= _MOST_SIFTED_LEAVES
+    return _sift(trees, values) if is_small else _walk(trees, values)
+
+
+def _walk(trees: SimpleNamespace, values: np.ndarray) -> Iterator[np.ndarray]:
+    """Move all rows down one level at a time, so that the work grows with the depth alone."""
+    rows, cells, children = np.arange(len(values)), values.ravel(order="F"), trees.children.ravel()
+    column_starts, thresholds = trees.features[trees.test_of] * len(values), trees.thresholds[trees.test_of]
+    for root, depth in zip(trees.roots, trees.depths):
+        nodes = np.full(len(values), root)
+        for _ in range(depth):
+            nodes = children[2 * nodes + (cells[column_starts[nodes] + rows] > thresholds[nodes])]
+        yield nodes
+
+
+def _sift(trees: SimpleNamespace, values: np.ndarray) -> Iterator[np.ndarray]:
+    """Keep one bit per row and node, set if the row gets there.
+
+    This visits every node, but for many rows in one instruction, which beats walking small trees.
+    """
+    splits = zip(trees.features, trees.thresholds)
+    goes_right = np.array([np.packbits(values[:, feature] > threshold) for feature, threshold in splits])
+    arrives = np.zeros((len(trees.children), goes_right.shape[1]), np.uint8)
+    arrives[trees.roots] = 0xFF
+    for parents in inner_levels(trees.children, trees.roots):
+        left, right = trees.children[parents].T
+        arrives[right] = arrives[parents] & goes_right[trees.test_of[parents]]
+        arrives[left] = arrives[parents] ^ arrives[right]
+
+    for leaves in trees.leaves:
+        # Each binary digit of a row's leaf number says whether it arrives at any leaf with that digit set.
+        numbers = np.zeros(len(values), np.uint8)
+        for digit in reversed(range((len(leaves) - 1).bit_length())):
+            with_digit = leaves[(np.arange(len(leaves)) >> digit) % 2 == 1]
+            numbers = 2 * numbers + np.unpackbits(np.bitwise_or.reduce(arrives[with_digit]), count=len(values))
+        yield leaves.take(numbers)
