@@ -28,6 +28,8 @@ MEMBERS = [
     '"Age": -2147483648', '"Age": 1e400', '"Age": "1e999999"', '"Age": "1e-999999"', '"Age": "0e99"', '"Age": ".5"',
     '"Monthly Charge": 1.005', '"Monthly Charge" : 1.00499999999999999999', '"Total Charges": 99999999.994',
     '"Total Charges": 99999999.995', '"Total Charges": 123456789012345678901234567890123456789012345',
+    '"Age": 42.49999999999999999999', '"Age": -1e400', '"Total Charges": 12345678.90499999999999999',
+    '"Total Refunds": -0.00499999999999999999', '"Age": 2147483647.49999999999', '"Age": 1e-400',
     '"Married": "Maybe"', '"Married": "Maybe "', '"Married": "Yes👍👍"', '"Married": "\\u0059es"', '"Married": false',
     '"Married": 123456', '"Offer": {"a": [1, null]}', '"Offer": "None"',
     '"Offer": "\\"Age\\": 1.00499999999999999999,"',
