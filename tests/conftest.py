@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from ebbwatch.operators.joins import BROADCAST_SETTING
 from ebbwatch.session import CHECKPOINT_SETTING, build_session
 from ebbwatch.sources.warehouse import Warehouse
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +45,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: many ranges, and no broadcast of lookup tables."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", BROADCAST_SETTING: "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -9,8 +9,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ebbwatch.operators.joins import BROADCAST_SETTING
 from ebbwatch.sources.warehouse import INPUT_SCHEMAS
 
+# These make small inputs take the paths of large ones: many partitions, and no broadcast of lookup tables.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", BROADCAST_SETTING: "-1"}
+
 
 @contextmanager
 def settings(spark, values):

@@ -136,6 +136,13 @@ def test_decoding_undoes_encoding_for_clean_values(spark):
     assert gold["uploaded_date"] == utc("2025-07-01T00:00:00")
 
 
+def test_gold_leaves_out_attributes_whose_features_are_absent(spark):
+    predictions = frame(spark, made_up.odd_predictions(), schema.PREDICTION_SCHEMA)
+    fewer = predictions.drop("gender", "age_scaled", *(name for name in schema.FLAGS if name.startswith("offer_")))
+    expected = to_gold(predictions, made_up.SPEC, made_up.NOON).drop("gender", "age", "offer")
+    assert_same_rows(records(to_gold(fewer, made_up.SPEC, made_up.NOON)), records(expected))
+
+
 def test_gold_text_is_plain_and_never_says_nan(spark):
     barely_negative, huge = (-0.002 - 0.2318) / 0.8403, 1e300
     row = made_up.prediction(3, 1, 0.005, total_refunds_log_scaled=barely_negative, total_charges_log_scaled=huge)
