@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,15 @@ def melt_as_text(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return texts.unpivot(list(keep), list(columns), "column_name", "value_text")
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of a row's values. Maps and variants, which Spark does not hash, count by their text."""
+    values = (
+        f"CAST({identifier(name)} AS STRING)" if "map<" in kind or "variant" in kind else identifier(name)
+        for name, kind in rows.dtypes
+    )
+    return F.xxhash64(*map(F.expr, values))
+
+
 def summary_table(spark: SparkSession, rows: Sequence[tuple], layout: str) -> DataFrame:
     """A few rows of figures that are already in memory, as a table that costs no job to read."""
     schema = T.StructType.fromDDL(layout)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.quoting import identifier
-from ebbwatch.operators.columns import only_row
+from ebbwatch.operators.columns import content_hash, only_row
 from ebbwatch.session import materialize, shuffle_partitions
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -23,8 +23,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns against the broadcast limit, where Spark would only estimate."""
-    texts = [f"coalesce(octet_length({identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * len(table.columns)}L", *texts])
+    varying = [identifier(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{8 * len(table.columns)}L", *(f"coalesce(octet_length({name}), 0)" for name in varying)])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_limit(table.sparkSession)
 
 
@@ -58,15 +58,16 @@ def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that gives each key as many tasks as its share of `rows` calls for."""
-    fair_share = rows.count() // shuffle_partitions(rows.sparkSession) + 1
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    fair_share = (counts.agg(F.sum("_rows")).first()[0] or 0) // shuffle_partitions(rows.sparkSession) + 1
     # Fewer keys than there are shuffle partitions can exceed a fair share, which bounds the broadcast.
-    frequent = rows.groupBy(*keys).agg(F.ceil(F.count("*") / fair_share).alias("_parts")).where("_parts > 1")
-    frequent = F.broadcast(materialize(frequent))
+    parts = F.ceil(F.col("_rows") / fair_share).alias("_parts")
+    frequent = F.broadcast(counts.select(*keys, parts).where("_parts > 1"))
 
     # The partition number tells copies of one row apart, and stays the same when a task is run again.
-    spread = F.xxhash64(F.spark_partition_id(), *map(identifier, rows.columns))
-    salted = join_on(rows.withColumn("_salt", spread), frequent, keys)
-    salted = salted.withColumn("_salt", F.expr("pmod(_salt, coalesce(_parts, 1))")).drop("_parts")
+    spread = F.pmod(F.xxhash64("_salt", content_hash(rows)), "_parts")
+    salted = join_on(rows.withColumn("_salt", F.spark_partition_id()), frequent, keys)
+    salted = salted.withColumn("_salt", F.when(F.col("_parts").isNull(), 0).otherwise(spread)).drop("_parts")
     copies = join_on(table, frequent, keys)
     copies = copies.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))")).drop("_parts")
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -60,6 +60,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into Parquet files in the shared folder, and free the shuffles that made them.
+
+    Unlike a checkpoint, the copy is compressed and can be read by column, but its partitions are not fixed.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep the rows on the executors while the block uses them more than once."""

@@ -66,14 +66,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def publish_text(self, text: str) -> None:
         """Create this file so that a reader sees all of it or nothing."""
         draft = Location(self.spark, f"{self}.{uuid.uuid4().hex}.draft")
