@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbwatch.operators.joins import BROADCAST_SETTING
-from ebbwatch.sources.warehouse import INPUT_SCHEMAS
 
 # These make small inputs take the paths of large ones: many partitions, and no broadcast of lookup tables.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", BROADCAST_SETTING: "-1"}
@@ -53,8 +52,8 @@ def records(rows):
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{Path(data_dir) / name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
