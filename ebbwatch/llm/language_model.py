@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import from_cells, mix, offsets_of, ranges, to_lists, totals
 from ebbwatch.llm.chains import Lockstep, forward, forward_backward
-from ebbwatch.llm.frames import ROW, annotate, column, map_batches, slices, text_column, untuck
+from ebbwatch.llm.frames import ROW, annotate, column, in_sample, map_batches, slices, text_column, untuck
 from ebbwatch.llm.words import split_words
 from ebbwatch.operators.columns import content_hash
 from ebbwatch.session import stored
@@ -146,7 +146,8 @@ def train_language_model(
     class_totals = _SMOOTHING + np.bincount(word_class, tokens + _SMOOTHING * words, CLASSES)
     class_totals -= np.bincount(word_classes(own.words), own.counts + _SMOOTHING * (own.counts > 0), CLASSES)
 
-    short = documents.where(F.octet_length(column(text)) <= _SEED_TEXT_BYTES)
+    drawn = documents.where(in_sample(documents, 2 * seed_documents / max(int(lexicon.counts[0]), 1)))
+    short = drawn.where(F.octet_length(column(text)) <= _SEED_TEXT_BYTES)
     sample = short.orderBy(content_hash(short)).limit(seed_documents).select(text_column(text)).toArrow()
     chain = _starting_point(Tokens(sample[0].combine_chunks(), own), own.symbols + CLASSES, states, seed)
     for _ in range(passes):
