@@ -172,7 +172,7 @@ class ItemIndex:
         return ids, [min(distances.values(), default=None) for distances in found]
 
     def _promising(self, text: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Of these hits, those whose run has fewer edits than pieces: where each ends, its item and the item's start."""
+        """The hits whose run has fewer edits than pieces: where each ends, its item and the item's start."""
         counts = self._use_offsets[pieces + 1] - self._use_offsets[pieces]
         # One piece can belong to many items, so the trials are counted rather than the hits.
         cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_AT_ONCE)) + 1

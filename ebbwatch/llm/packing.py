@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import offsets_of, owners, ranges, to_cells
+from ebbwatch.llm.arrays import offsets_of, owners, to_cells
 from ebbwatch.llm.frames import ROW, column, map_batches, map_groups, slices, text_column, tuck, untuck
 from ebbwatch.llm.tokenizing import Encoder
 from ebbwatch.operators.columns import content_hash

@@ -56,7 +56,8 @@ def test_the_search_loses_no_match_within_the_budget(error_rate):
         distances = {key: plain_distance(normal(item).strip(), normal(text)) for key, item in enumerate(items)}
         near = {key: edits for key, edits in distances.items() if edits <= error_rate * len(normal(items[key]).strip())}
         expected.append((list(near), min(near.values(), default=None)))
-    ids, distances = ItemIndex(pa.table({"id": range(len(items)), "text": items}), error_rate, 1).search(pa.array(texts))
+    index = ItemIndex(pa.table({"id": range(len(items)), "text": items}), error_rate, 1)
+    ids, distances = index.search(pa.array(texts))
     assert list(zip(map(sorted, ids), distances)) == expected
 
 
@@ -74,9 +75,8 @@ def test_odd_rows_and_items(spark, bytes_per_pass):
     documents = with_clashing_columns(table(spark, odd_documents() + leaks), "item_ids")
     found = records(find_leaks(documents, table(spark, items, ITEMS), bytes_per_pass=bytes_per_pass))
     clean = [(key, False, (), None) for key, _ in odd_documents()]
-    assert Counter((row["doc_id"], row["contaminated"], tuple(row["item_ids"]), row["edit_distance"]) for row in found) == (
-        Counter(clean + [(1, True, (1, 2), 0), (2, True, (None,), 2)] * 2)
-    )
+    outcomes = [(row["doc_id"], row["contaminated"], tuple(row["item_ids"]), row["edit_distance"]) for row in found]
+    assert Counter(outcomes) == Counter(clean + [(1, True, (1, 2), 0), (2, True, (None,), 2)] * 2)
     assert_clashing_columns_kept(found)
 
 

@@ -62,7 +62,8 @@ def test_labels_teach_what_the_prior_does_not_know(spark):
         draw = random.Random(seed)
         labels = [False] * draw.randint(1, 5) + [True] * draw.randint(1, 8) + [False] * draw.randint(1, 5)
         texts = (f"<p>{prose(draw.random(), draw.randint(5, 60))}</p>" for _ in labels)
-        return "".join(f"<blockquote>{text}</blockquote>" if kept else text for text, kept in zip(texts, labels)), labels
+        blocks = (f"<blockquote>{text}</blockquote>" if kept else text for text, kept in zip(texts, labels))
+        return "".join(blocks), labels
 
     unusable = [(None, None), ("<p>a", [True, True]), ("<p>a", [None])]
     trained = train_extractor(table(spark, [*map(page, range(40)), *unusable], "html string, labels array<boolean>"))

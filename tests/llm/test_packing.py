@@ -78,7 +78,8 @@ def test_instructions_and_odd_rows_come_back_from_their_sequences(spark, ids_of)
     expected = Counter()
     for key, text, question in rows:
         free = ids_of(question)
-        expected.update((key, place, one, place >= len(free)) for place, one in enumerate([*free, *ids_of(text), END_ID]))
+        ids = [*free, *ids_of(text), END_ID]
+        expected.update((key, place, one, place >= len(free)) for place, one in enumerate(ids))
     assert found == expected
 
 

@@ -51,4 +51,5 @@ def test_an_empty_corpus_passes_all_stages(spark, folder):
 
 def test_without_labels_the_language_stage_keeps_all_texts_with_letters(spark, folder):
     documents = table(spark, [(1, "words", None), (2, "12", None), (3, None, None)], LAYOUT)
-    assert [row.doc_id for row in dict(corpus_pipeline.STAGES)["language_id"](spark, documents, folder).collect()] == [1]
+    kept = dict(corpus_pipeline.STAGES)["language_id"](spark, documents, folder)
+    assert [row.doc_id for row in kept.collect()] == [1]

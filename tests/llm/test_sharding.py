@@ -16,7 +16,7 @@ from tests.support import physical_plan, records
 
 def test_every_count_is_permuted(spark):
     counts = [1, 2, 3, 5, 17, 26, 64, 1001]
-    images = (spark.range(count, numPartitions=1).select(F.lit(count), permute(F.col("id"), count, 7)) for count in counts)
+    images = (spark.range(count).select(F.lit(count), permute(F.col("id"), count, 7)) for count in counts)
     found = reduce(lambda one, other: one.union(other), images).collect()
     assert sorted(map(tuple, found)) == [(count, number) for count in counts for number in range(count)]
 
