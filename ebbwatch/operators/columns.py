@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from ebbwatch.functions.quoting import identifier, literal
 
+# Spark takes minutes to plan wider tables. Jobs whose columns come from the data refuse to make one.
+MAX_COLUMNS = 10_000
+
 
 def project(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Select one SQL expression per output column."""

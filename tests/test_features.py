@@ -173,14 +173,24 @@ def test_absent_and_mistyped_features_are_named(spark):
         require_features(features)
 
 
-@pytest.mark.parametrize("max_flags", [100, 3, 1])
-def test_discovered_flags_decode_to_any_level(spark, tmp_path, max_flags):
+def test_discovered_flags_decode_to_any_level(spark, tmp_path):
     levels = [None, "nan", "NaN", "DSL", "dsl", "DSL ", "", "v1.5", "%other", "%64sl", "é", "É", "a`'\"\\${x}", "DSL"]
     events = events_with(spark, "offer", levels)
-    flagged = one_hot.encode_flag_columns(events, max_flags=max_flags)
+    flagged = one_hot.encode_flag_columns(events)
     flagged.write.parquet(str(tmp_path / "flags"))
     assert_same_rows(records(one_hot.decode_flag_columns(spark.read.parquet(str(tmp_path / "flags")))), records(events))
-    assert sum(name.startswith("offer_") for name in flagged.columns) == min(len(set(levels)), max_flags + 1)
+    assert sum(name.startswith("offer_") for name in flagged.columns) == len(set(levels))
+
+
+def test_each_of_many_levels_gets_its_own_flag_or_the_job_refuses(spark):
+    events = spark.range(1500, numPartitions=1).selectExpr("id", "concat('code ', id) AS offer")
+    flagged = one_hot.encode_flag_columns(events, ["offer"])
+    result = one_hot.decode_flag_columns(flagged, ["offer"], keep_flags=True).toArrow().to_pandas()
+    flags = result.filter(regex="^offer_")
+    assert flags.shape == (1500, 1500) and set(flags.sum(axis=0)) == set(flags.sum(axis=1)) == {1}
+    assert list(result.offer) == [f"code {number}" for number in result.id]
+    with pytest.raises(ValueError, match="encode_slots"):
+        one_hot.encode_flag_columns(events, ["offer"], max_columns=1499)
 
 
 def test_each_sample_event_sets_one_discovered_flag_per_category(spark, data_dir):
