@@ -39,10 +39,20 @@ def _refuse(constant):
     raise ValueError(f"{constant} is not JSON")
 
 
+class _NumberToken(str):
+    """A JSON number as it was written."""
+
+
+def _json_text(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_json_text(member)}" for key, member in value.items()) + "}"
+    if isinstance(value, list):
+        return f"[{','.join(map(_json_text, value))}]"
+    return value if isinstance(value, _NumberToken) else json.dumps(value)
+
+
 def _as_text(value):
-    if value is None or isinstance(value, str):
-        return value
-    return str(value) if isinstance(value, Decimal) else json.dumps(value, separators=(",", ":"), default=float)
+    return value if value is None or isinstance(value, str) else _json_text(value)
 
 
 def _moment(text):
@@ -58,7 +68,7 @@ def judge(payload):
     if payload is None or not payload.strip(" \t\r\n"):
         return ("empty", None, 0), None
     try:
-        members = json.loads(payload, parse_float=Decimal, parse_constant=_refuse)
+        members = json.loads(payload, parse_float=_NumberToken, parse_int=_NumberToken, parse_constant=_refuse)
     except ValueError:
         members = None
     if not isinstance(members, dict):

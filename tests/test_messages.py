@@ -34,6 +34,9 @@ MEMBERS = [
     '"Married": 123456', '"Offer": {"a": [1, null]}', '"Offer": "None"',
     '"Offer": "\\"Age\\": 1.00499999999999999999,"',
     '"timestamp": 1, "Total Refunds": "x", "Gender": "Rather not say"',
+    '"Offer":1e999', '"Offer":{"Age":1234567890123456}', '"Married":1e3', '"Married":1.000000', '"Married": -0',
+    '"Monthly\\u0020Charge":1.00499999999999999999', '"\\u004ffer" : [1.50, "2, \\" 3,", {"4": -5E+0}]',
+    '"Age": 1e1, "Offer": "1.50,"', '"Age": 1e1, 2: 3', '"Age": 1e1, "note": 01', '"Age": 1e1, "note": [1 2]',
 ]
 TIMES = [
     "2025-06-06T01:02:03", "2025-06-06T01:02:03.5", "2025-06-06T01:02:03.123456", "2025-06-06T01:02:03.1234567",
@@ -64,9 +67,10 @@ def test_tricky_payloads(spark):
     assert_judged_as_in_plain_python(spark, TRICKY)
 
 
-def test_randomly_damaged_payloads(spark):
+@pytest.mark.parametrize("ending", ["}", ', "Offer": [1.50, {"a": 2e3}]}'])
+def test_randomly_damaged_payloads(spark, ending):
     chance = random.Random(5)
-    sound = made_up.payload_of(made_up.event(1, event_timestamp=utc("2025-04-05T06:07:08.009")))
+    sound = made_up.payload_of(made_up.event(1, event_timestamp=utc("2025-04-05T06:07:08.009")))[:-1] + ending
 
     def damaged():
         place = chance.choice((0, len(sound) - 1, len(sound), *chance.choices(range(len(sound)), k=9)))
