@@ -163,7 +163,15 @@ FEATURE_TYPES = {name: DOUBLE if name in SCALED_FEATURES else INT for name in FE
 
 MESSAGE_SCHEMA = _table(topic_partition=LONG, topic_offset=LONG, appended_at=TIMESTAMP, payload=STRING)
 EVENT_SCHEMA = _table(event_id=LONG, **_ATTRIBUTE_TYPES, event_timestamp=TIMESTAMP)
-INGESTED_SCHEMA = T.StructType(_table(topic_partition=LONG, topic_offset=LONG).fields + EVENT_SCHEMA.fields)
+# A database enforces these on the raw table.
+_CONSTRAINTS = {one.name: {"max_length": one.max_length} for one in ATTRIBUTES if one.is_text}
+_CONSTRAINTS["event_id"] = {"primary_key": True}
+INGESTED_SCHEMA = T.StructType(
+    [
+        T.StructField(one.name, one.dataType, metadata=_CONSTRAINTS.get(one.name))
+        for one in (*_table(topic_partition=LONG, topic_offset=LONG), *EVENT_SCHEMA)
+    ]
+)
 QUARANTINE_SCHEMA = _table(
     topic_partition=LONG, topic_offset=LONG, reason=STRING, bad_column=STRING, bad_values=INT, payload=STRING
 )

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ebbwatch.functions.numbers import nan_as_null
@@ -23,10 +24,13 @@ from ebbwatch.session import materialize
 from ebbwatch.sources.table import Batch, Table
 
 URL_SETTING = "spark.ebbwatch.jdbc.url"
+CONNECTIONS_SETTING = "spark.ebbwatch.jdbc.connections"
 
 _ROWS_PER_TRIP = "10000"
 _LOAD_ATTEMPTS = 3
 _BATCH_LEDGER = "stored_batches"
+# The Unix times at which the year 1 begins and the year 9999 ends.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _plain_name(name: str) -> str:
@@ -36,7 +40,11 @@ def _plain_name(name: str) -> str:
 
 
 class Database:
-    """One schema of a database. The JDBC jar must be on the class path of Spark's own process too."""
+    """One schema of a database.
+
+    `properties` go to every connection; name the JDBC class as `driver` if its jar came with --jars or
+    --packages. Reads and writes use up to `connections` at once, by default `spark.ebbwatch.jdbc.connections`.
+    """
 
     def __init__(
         self,
@@ -44,14 +52,17 @@ class Database:
         url: str,
         namespace: str = "churn",
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int | None = None,
     ):
         self.spark = spark
         self.url = url
         self.namespace = _plain_name(namespace)
         self.properties = dict(properties or {})
-        self.connections = connections
         self._is_derby = url.startswith("jdbc:derby:")
+        self.connections = connections or int(spark.conf.get(CONNECTIONS_SETTING, "4" if self._is_derby else "8"))
+        if "driver" in self.properties:
+            jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self.properties["driver"])
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -69,17 +80,25 @@ class Database:
         # Derby would otherwise leave a log file in the working directory.
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, "jdbc:derby:memory:ebbwatch;create=true", namespace, connections=4)
+        return cls(spark, "jdbc:derby:memory:ebbwatch;create=true", namespace)
 
-    def table(self, name: str, split_by: str = "event_id") -> DatabaseTable:
+    def table(self, name: str, split_by: str | None = "event_id") -> DatabaseTable:
         return DatabaseTable(self, name, split_by)
 
-    def reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=_ROWS_PER_TRIP, **self.properties)
-
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs, over one connection."""
-        return self.reader().option("query", sql).load()
+        return self.scan(f"({sql}) AS answer")
+
+    def scan(self, source: str, parts: Sequence[str] = ()) -> DataFrame:
+        """The rows of a table, with a connection for each of the conditions that divide it."""
+        properties = {"fetchsize": _ROWS_PER_TRIP, **self.properties}
+        return self.spark.read.jdbc(self.url, source, predicates=list(parts) or None, properties=properties)
+
+    def number(self, sql: str) -> int | None:
+        """The whole number that a query gives first, if it gives a row. This takes no Spark job."""
+        with self._connection() as connection:
+            answer = connection.createStatement().executeQuery(sql)
+            return answer.getLong(1) if answer.next() else None
 
     def execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""
@@ -107,9 +126,30 @@ class Database:
             self.execute(f"CREATE SCHEMA {self.namespace}")
 
     def storable(self, rows: DataFrame) -> DataFrame:
-        """The rows as this database can hold them: Derby has no NaN, so there it becomes NULL."""
-        doubles = [name for name, kind in rows.dtypes if kind == "double"] if self._is_derby else []
-        return project(rows, unchanged(rows.columns) | {name: nan_as_null(identifier(name)) for name in doubles})
+        """The rows as this database can hold them. NaN becomes NULL in Derby, and U+0000 becomes U+FFFD elsewhere."""
+        if self._is_derby:
+            changed = {name: nan_as_null(identifier(name)) for name, kind in rows.dtypes if kind == "double"}
+        else:
+            texts = (name for name, kind in rows.dtypes if kind == "string")
+            changed = {name: rf"replace({identifier(name)}, chr(0), '\uFFFD')" for name in texts}
+        return project(rows, unchanged(rows.columns) | changed)
+
+    def unstorable(self, schema: T.StructType) -> dict[str, str]:
+        """By column, the condition for a time outside the years 1 to 9999 or, except in Derby, for text with U+0000."""
+        # Times reach the database in the zone of the JVM, which moves the ends of the calendar.
+        margin = 0 if self.spark._jvm.java.util.TimeZone.getDefault().getRawOffset() == 0 else 86_400
+        storable_times = f"BETWEEN {_FIRST_SECOND + margin} AND {_LAST_SECOND - margin}"
+        conditions = {}
+        for one in schema:
+            if isinstance(one.dataType, T.TimestampType):
+                conditions[one.name] = f"unix_seconds({identifier(one.name)}) NOT {storable_times}"
+            elif isinstance(one.dataType, T.StringType) and not self._is_derby:
+                conditions[one.name] = f"contains({identifier(one.name)}, chr(0))"
+        return conditions
+
+    def text_type(self, code_points: int) -> str:
+        """The type for text of at most this length. Derby counts UTF-16 units, of which a code point may take two."""
+        return f"VARCHAR({2 * code_points if self._is_derby else code_points})"
 
     def rename_statement(self, name: str, new_name: str) -> str:
         if self._is_derby:
@@ -145,33 +185,48 @@ def _lists(entries, wanted: Mapping[str, str]) -> bool:
 
 
 class DatabaseTable(Table):
-    """A table that is indexed on the whole-number column `split_by` and read in ranges of it."""
+    """A table that is read in ranges of the whole-number column `split_by`, and indexed on that and its times."""
 
-    def __init__(self, database: Database, name: str, split_by: str):
+    def __init__(self, database: Database, name: str, split_by: str | None):
         self.database = database
         self.name = _plain_name(name)
-        self.split_by = _plain_name(split_by)
+        self.split_by = split_by and _plain_name(split_by)
         self.full_name = f"{database.namespace}.{name}"
 
     def exists(self) -> bool:
         return self.database.has_table(self.name)
 
     def create(self, schema: T.StructType) -> None:
-        if not self.exists():
-            typed_nulls = (f"CAST(NULL AS {one.dataType.simpleString()}) AS {one.name}" for one in schema)
-            self.append(self.database.spark.range(0).selectExpr(*typed_nulls))
+        """A column's metadata may make it the `primary_key`, or give a text its `max_length`."""
+        if self.exists():
+            return
+        limited = (one for one in schema if "max_length" in one.metadata)
+        types = ", ".join(f"{one.name} {self.database.text_type(one.metadata['max_length'])}" for one in limited)
+        typed_nulls = (f"CAST(NULL AS {one.dataType.simpleString()}) AS {one.name}" for one in schema)
+        no_rows = self.database.spark.range(0).selectExpr(*typed_nulls)
+        with self._draft(no_rows, {"createTableColumnTypes": types} if types else None) as draft:
+            self.database.execute(*self._adoption_of(draft, schema, with_key=True))
+
+    def unstorable(self, schema: T.StructType) -> dict[str, str]:
+        return self.database.unstorable(schema)
 
     def read(self) -> DataFrame:
-        """The stored rows, over several connections. Filters and column choices are sent to the database."""
-        column = f'"{self.split_by}"'
-        ends = self.database.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.full_name}")
-        low, high = ends.first()
-        reader = self.database.reader().option("dbtable", self.full_name)
-        if low != high:
-            reader = reader.options(
-                partitionColumn=self.split_by, lowerBound=low, upperBound=high, numPartitions=self.database.connections
-            )
-        return reader.load()
+        """The stored rows, about equally many over each connection. Filters and column choices reach the database."""
+        database, column = self.database, f'"{self.split_by}"'
+        if not self.split_by:
+            return database.scan(self.full_name)
+        share = -(-database.number(f"SELECT COUNT(*) FROM {self.full_name}") // database.connections)
+        cuts, rest = [], f"{column} IS NOT NULL"
+        # Each step goes on from the last cut, so that the index is walked once in all.
+        while share and len(cuts) < database.connections - 1:
+            ordered = f"SELECT {column} FROM {self.full_name} WHERE {rest} ORDER BY {column}"
+            if (cut := database.number(f"{ordered} OFFSET {share - 1} ROWS FETCH FIRST 1 ROW ONLY")) is None:
+                break
+            cuts.append(cut)
+            rest = f"{column} > {cut}"
+        between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+        parts = [f"{column} IS NULL OR {column} <= {cuts[0]}", *between, rest] if cuts else []
+        return database.scan(self.full_name, parts)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if batch and self.holds(batch):
@@ -181,22 +236,20 @@ class DatabaseTable(Table):
                 columns = ", ".join('"' + name.replace('"', '""') + '"' for name in rows.columns)
                 steps = [f"INSERT INTO {self.full_name} ({columns}) SELECT {columns} FROM {draft.full_name}"]
             else:
-                steps = self._adoption_of(draft)
+                steps = self._adoption_of(draft, rows.schema)
             self.database.execute(*steps, *(self._ledger_entry(batch) if batch else []))
 
     def holds(self, batch: Batch) -> bool:
         if not self.database.has_table(_BATCH_LEDGER):
             return False
-        stored = self.database.query(
-            f"SELECT batch_no FROM {self.database.namespace}.{_BATCH_LEDGER}"
-            f" WHERE {self._ledger_key(batch)} AND batch_no >= {batch.number:d}"
-        )
-        return not stored.isEmpty()
+        ledger = f"{self.database.namespace}.{_BATCH_LEDGER}"
+        last = self.database.number(f"SELECT batch_no FROM {ledger} WHERE {self._ledger_key(batch)}")
+        return last is not None and last >= batch.number
 
     def replace(self, rows: DataFrame) -> None:
         with self._draft(rows) as draft:
             removal = [f"DROP TABLE {self.full_name}"] if self.exists() else []
-            self.database.execute(*removal, *self._adoption_of(draft))
+            self.database.execute(*removal, *self._adoption_of(draft, rows.schema))
 
     def highest(self, column: str) -> int | datetime | None:
         """The database works it out, and only the answer travels."""
@@ -206,30 +259,37 @@ class DatabaseTable(Table):
         return only_row(answer)[0]
 
     @contextmanager
-    def _draft(self, rows: DataFrame) -> Iterator[DatabaseTable]:
+    def _draft(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DatabaseTable]:
         """A new table that holds each of the rows exactly once. It is dropped unless the block adopts it."""
         database = self.database
         database.create_namespace()
-        options = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(database.connections), **database.properties}
+        # The writer would narrow all the work before it to its few connections, and counting would repeat that work.
+        rows = materialize(database.storable(rows))
+        expected = rows.count()
+        options = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(database.connections), **(options or {})}
         for _ in range(_LOAD_ATTEMPTS):
             draft = database.table(f"draft_{uuid.uuid4().hex}", self.split_by)
             try:
-                database.storable(rows).write.jdbc(database.url, draft.full_name, properties=options)
-                if database.query(f"SELECT COUNT(*) AS stored FROM {draft.full_name}").first()[0] == rows.count():
+                rows.write.jdbc(database.url, draft.full_name, properties=options | database.properties)
+                if database.number(f"SELECT COUNT(*) FROM {draft.full_name}") == expected:
                     yield draft
                     return
             finally:
                 if draft.exists():
                     database.execute(f"DROP TABLE {draft.full_name}")
-            # The counts also differ if the source is growing, so further attempts load a fixed copy.
-            rows = materialize(rows)
         raise RuntimeError(f"Could not load the rows for {self.full_name} exactly once")
 
-    def _adoption_of(self, draft: DatabaseTable) -> list[str]:
-        return [
-            f'CREATE INDEX {draft.name.replace("draft", "split")} ON {draft.full_name} ("{self.split_by}")',
-            self.database.rename_statement(draft.name, self.name),
-        ]
+    def _adoption_of(self, draft: DatabaseTable, schema: T.StructType, with_key: bool = False) -> list[str]:
+        """The statements that give a draft its key and indexes, and this table's name."""
+        steps = []
+        for number, one in enumerate(schema):
+            if with_key and one.metadata.get("primary_key"):
+                steps.append(f'ALTER TABLE {draft.full_name} ALTER COLUMN "{one.name}" SET NOT NULL')
+                steps.append(f'ALTER TABLE {draft.full_name} ADD PRIMARY KEY ("{one.name}")')
+            elif one.name == self.split_by or isinstance(one.dataType, T.TimestampType):
+                index = draft.name.replace("draft", f"index{number}")
+                steps.append(f'CREATE INDEX {index} ON {draft.full_name} ("{one.name}")')
+        return [*steps, self.database.rename_statement(draft.name, self.name)]
 
     def _ledger_entry(self, batch: Batch) -> list[str]:
         """The statements that note the batch as stored, for the transaction that stores its rows."""

@@ -37,6 +37,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def create_folder(self) -> None:
+        """Create this folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._system.mkdirs(self._path)
+
     def highest_number(self) -> int:
         """The highest of the names in this folder that are all digits; 0 if there is none.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,16 +19,21 @@ def stream_parquet(spark: SparkSession, pattern: str, schema: T.StructType) -> D
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(pattern)
 
 
-def spread_scan(scan: DataFrame, uris: Sequence[str]) -> DataFrame:
-    """Deal out the rows of a scan of these files, if they have too few row groups to occupy the cores.
+def file_count(scan: DataFrame) -> int:
+    """The number of files that a batch scan reads, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
+def spread_scan(scan: DataFrame, as_batch: DataFrame | None = None) -> DataFrame:
+    """Deal out the rows of a scan, if its files have too few row groups to occupy the cores.
 
     A row group is read by one task, so this pays off before costly per-row work. A large table has
-    row groups enough and is never shuffled.
+    row groups enough and is never shuffled. For a stream, `as_batch` is a scan of the same files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(uris) > cores:
+    cores, listed = scan.sparkSession.sparkContext.defaultParallelism, scan if as_batch is None else as_batch
+    if 2 * file_count(listed) > cores:
         return scan
-    files = [Location.of_uri(scan.sparkSession, uri) for uri in uris]
+    files = [Location.of_uri(scan.sparkSession, uri) for uri in listed.inputFiles()]
     tasks = min(cores, sum(file.size() for file in files) // _SMALLEST_SHARE_BYTES)
     if tasks <= 2 * len(files) or tasks <= 2 * sum(file.row_groups() for file in files):
         return scan

@@ -7,8 +7,9 @@ way. Here a write goes to a draft folder, which one rename turns into the next n
     features/00000002/rewritten/part-*.parquet
     features/00000002/contents.json
 
-The newest `contents.json` names the paths that make up the table. Like Spark's streaming
-checkpoints, this needs a file system with atomic renames. Nothing is ever deleted.
+The newest `contents.json` names the paths that make up the table. It names a run of writes that
+only add rows by its first version, so such a write costs the same however many came before. Like
+Spark's streaming checkpoints, this needs a file system with atomic renames. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from ebbwatch.operators.joins import having_keys
 from ebbwatch.operators.ordering import PART, number_across_parts
 from ebbwatch.session import materialize
 from ebbwatch.sources.files import Location, path_of_uri
-from ebbwatch.sources.parquet_scan import spread_scan, stream_parquet
+from ebbwatch.sources.parquet_scan import file_count, spread_scan, stream_parquet
 from ebbwatch.sources.table import Batch, Table
 
 _APPENDED, _REWRITTEN, _CONTENTS = "appended", "rewritten", "contents.json"
@@ -44,6 +45,9 @@ class _Contents:
     version: int = 0
     schema: dict | None = None
     paths: Sequence[str] = ()
+    # Besides the paths, the folder of this kind in every version from `run_start` on.
+    run_kind: str | None = None
+    run_start: int = 0
     partition_by: Sequence[str] = ()
     last_batches: dict[str, int] = field(default_factory=dict)
     # Per column, a version since which rows were only appended, and the highest value at that version.
@@ -70,11 +74,14 @@ class ParquetTable(Table):
         self.spark = spark
         self.root = Location(spark, path)
         self._marks: dict[str, tuple[int, int | None]] = {}
+        self._version = 0
 
     @property
     def version(self) -> int:
-        """The number of writes so far."""
-        return self.root.highest_number()
+        """The number of writes so far. The folder is listed again only if someone else has changed it."""
+        if not self._folder(self._version).exists() or self._folder(self._version + 1).exists():
+            self._version = self.root.highest_number()
+        return self._version
 
     def exists(self) -> bool:
         return self.version > 0
@@ -91,7 +98,7 @@ class ParquetTable(Table):
 
     def read(self) -> DataFrame:
         contents = self._existing()
-        return self._scan(contents, contents.paths)
+        return self._scan(contents, self._paths(contents))
 
     def read_written_since(self, version: int) -> DataFrame:
         """The stored rows that were written after that version."""
@@ -101,12 +108,11 @@ class ParquetTable(Table):
     def read_numbered(self, name: str, start: int = 0) -> tuple[DataFrame, int]:
         """Number the rows by their place in their file, which needs neither a sort nor a copy."""
         scan = self.read()
-        uris = scan.inputFiles()
-        if not 0 < len(uris) <= _MOST_NUMBERED_FILES:
+        if not 0 < file_count(scan) <= _MOST_NUMBERED_FILES:
             return super().read_numbered(name, start)
         sizes = dict(scan.groupBy("_metadata.file_path").count().collect())
         places = f"_metadata.file_path AS {PART}", f"_metadata.row_index AS {name}"
-        placed = spread_scan(scan, uris).selectExpr("*", *places)
+        placed = spread_scan(scan).selectExpr("*", *places)
         return number_across_parts(placed, sizes, name, start), sum(sizes.values())
 
     def highest(self, column: str) -> int | datetime | None:
@@ -115,7 +121,7 @@ class ParquetTable(Table):
         if contents.version == 0:
             return None
         version, known = contents.marks.get(column, (0, None))
-        unseen = self._scan(contents, self._paths_since(contents, version) if version else contents.paths)
+        unseen = self._scan(contents, self._paths_since(contents, version) if version else self._paths(contents))
         is_time = isinstance(contents.columns[column].dataType, T.TimestampType)
         found = unseen.selectExpr(f"unix_micros(max({column}))" if is_time else f"max({column})").first()[0]
         greatest = max({known, found} - {None}, default=None)
@@ -138,7 +144,7 @@ class ParquetTable(Table):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """With `partition_by`, there is one folder per value, and the table can only be replaced again."""
-        emptied = self._contents().changed(paths=(), marks={})
+        emptied = self._contents().changed(paths=(), run_kind=None, marks={})
         self._commit(emptied.changed(schema=rows.schema.jsonValue(), partition_by=partition_by), rows)
 
     def merge(
@@ -151,22 +157,21 @@ class ParquetTable(Table):
         """Upsert rows that hold each key once, rewriting only the files that hold one of their keys.
 
         `combine` gets the rows of those files and the new rows, and returns what takes their place.
-        The new rows are computed once.
+        The new rows are computed once. Each new file holds one range of keys, so that later merges of
+        neighbouring keys touch few files.
         """
         contents = self._contents(rows.schema)
         if contents.holds(batch):
             return
-        rows = self._conformed(rows, contents)
-        if contents.paths:
-            rows = materialize(rows)
-            if touched := self._files_with_keys(contents, rows, keys):
-                rows = self._conformed(combine(self._scan(contents, sorted(touched)), rows), contents)
-                contents = contents.changed(paths=self._paths_without(contents, touched), marks={})
-        self._commit(contents.including(batch), rows)
+        rows = materialize(self._conformed(rows, contents))
+        if self._paths(contents) and (touched := self._files_with_keys(contents, rows, keys)):
+            rows = self._conformed(combine(self._scan(contents, sorted(touched)), rows), contents)
+            contents = contents.changed(paths=self._paths_without(contents, touched), run_kind=None, marks={})
+        self._commit(contents.including(batch), rows.orderBy(*keys))
 
     def register(self, namespace: str, name: str) -> None:
         """Point a view in Spark's catalog at the present contents, for dashboards and other SQL clients."""
-        paths, prefix = self._existing().paths, f"{self.root}/"
+        paths, prefix = self._paths(self._existing()), f"{self.root}/"
         own = ",".join(path.removeprefix(prefix) for path in paths if path.startswith(prefix))
         patterns = [path for path in paths if not path.startswith(prefix)] + ([f"{prefix}{{{own}}}"] if own else [])
         scans = " UNION ALL ".join(f"SELECT * FROM parquet.{identifier(pattern)}" for pattern in patterns)
@@ -176,7 +181,7 @@ class ParquetTable(Table):
     def superseded_folders(self) -> list[str]:
         """The version folders that no longer hold any of the table's rows, for a retention job."""
         contents = self._contents()
-        used = set(self._versions_of(contents.paths))
+        used = set(self._versions_of(self._paths(contents)))
         return [str(self._folder(version)) for version in range(1, contents.version) if version not in used]
 
     def _folder(self, version: int) -> Location:
@@ -187,8 +192,14 @@ class ParquetTable(Table):
         prefix = f"{self.root}/"
         return [int(path.removeprefix(prefix).partition("/")[0]) if path.startswith(prefix) else 0 for path in paths]
 
+    def _paths(self, contents: _Contents) -> list[str]:
+        return self._paths_since(contents, -1)
+
     def _paths_since(self, contents: _Contents, version: int) -> list[str]:
-        return [path for path, written in zip(contents.paths, self._versions_of(contents.paths)) if written > version]
+        root = str(self.root)
+        named = [path for path, written in zip(contents.paths, self._versions_of(contents.paths)) if written > version]
+        run = range(max(contents.run_start, version + 1), contents.version + 1) if contents.run_kind else ()
+        return named + [f"{root}/{written:08d}/{contents.run_kind}" for written in run]
 
     def _contents(self, schema_if_new: T.StructType | None = None) -> _Contents:
         if version := self.version:
@@ -214,23 +225,26 @@ class ParquetTable(Table):
         return rows if expected == rows.dtypes else rows.select(*(identifier(name) for name, _ in expected))
 
     def _files_with_keys(self, contents: _Contents, rows: DataFrame, keys: Sequence[str]) -> set[str]:
-        places = self._scan(contents, contents.paths).select(*keys, "_metadata.file_path")
+        places = self._scan(contents, self._paths(contents)).select(*keys, "_metadata.file_path")
         files = having_keys(places, rows.select(*keys)).select("file_path").distinct()
         return {path_of_uri(row.file_path) for row in files.collect()}
 
     def _paths_without(self, contents: _Contents, files: set[str]) -> list[str]:
         """The table's paths less these files. A folder that loses one is replaced by its other files."""
-        affected = (files | {file.rpartition("/")[0] for file in files}).intersection(contents.paths)
+        paths = self._paths(contents)
+        affected = (files | {file.rpartition("/")[0] for file in files}).intersection(paths)
         neighbours = set(map(path_of_uri, self._scan(contents, sorted(affected)).inputFiles()))
         if not files <= neighbours:
             raise ValueError(f"The table at {self.root} has files in subfolders and can only be replaced")
-        return [path for path in contents.paths if path not in affected] + sorted(neighbours - files)
+        return [path for path in paths if path not in affected] + sorted(neighbours - files)
 
     def _commit(self, contents: _Contents, rows: DataFrame | None = None, kind: str = _REWRITTEN) -> None:
         """Make the contents, and the rows with them, the next version. Raises if another writer was first."""
         draft, folder = self.root / f"drafts/{uuid.uuid4().hex}", self._folder(contents.version + 1)
         if rows is not None:
             rows.write.parquet(f"{draft}/{kind}", partitionBy=list(contents.partition_by))
-            contents = contents.changed(paths=[*contents.paths, f"{folder}/{kind}"])
+            if kind != contents.run_kind:
+                contents = contents.changed(paths=self._paths(contents), run_kind=kind, run_start=contents.version + 1)
         (draft / _CONTENTS).write_text(json.dumps(asdict(contents.changed(version=contents.version + 1))))
         draft.rename(folder)
+        self._version = contents.version + 1

@@ -50,6 +50,10 @@ class Table(ABC):
     def highest(self, column: str) -> int | datetime | None:
         """The greatest whole number or timestamp in a column; None if it has none or the table is absent."""
 
+    def unstorable(self, schema: T.StructType) -> dict[str, str]:
+        """For the columns of which this table cannot hold every value, the SQL condition that it cannot."""
+        return {}
+
     def read_numbered(self, name: str, start: int = 0) -> tuple[DataFrame, int]:
         """The stored rows numbered without gaps, and their count."""
         return number_rows(self.read(), name, start)

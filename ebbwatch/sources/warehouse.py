@@ -34,13 +34,13 @@ class Dataset:
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """The table with its declared schema. Ask for `spread` if costly per-row work follows."""
         scan = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
-        return spread_scan(scan, scan.inputFiles()) if spread else scan
+        return spread_scan(scan) if spread else scan
 
     def stream(self, name: str, spread: bool = False) -> DataFrame:
         """The table as a stream."""
         # A plain path would have to be a folder; a pattern matches a single file as well.
         scan = stream_parquet(self.spark, f"{self.folder}/{name}[.]parquet", INPUT_SCHEMAS[name])
-        return spread_scan(scan, self.read(name).inputFiles()) if spread else scan
+        return spread_scan(scan, self.read(name)) if spread else scan
 
 
 class Warehouse:
