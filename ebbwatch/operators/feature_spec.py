@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, astuple, dataclass
@@ -88,6 +89,12 @@ class FeatureSpec:
         """The spec, together with the feature order, levels and binary codes that it goes with."""
         return json.dumps(_LAYOUT | asdict(self), indent=2)
 
+    @property
+    def fingerprint(self) -> int:
+        """A 64-bit number that differs between specs that encode differently."""
+        scalers = sorted((name, *map(float, astuple(scaler))) for name, scaler in self.scalers.items())
+        return int.from_bytes(hashlib.sha256(json.dumps([_LAYOUT, scalers]).encode()).digest()[:8], signed=True)
+
     def describe(self, spark: SparkSession) -> DataFrame:
         """The statistics of a fitted spec, one row per scaled feature."""
         if self.statistics is None:

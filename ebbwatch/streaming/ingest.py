@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbwatch.operators.columns import computed_once
 from ebbwatch.operators.messages import accepted_events, parse_messages, rejected_messages
 from ebbwatch.schema import ATTRIBUTE_NAMES, INGESTED_SCHEMA, QUARANTINE_SCHEMA
 from ebbwatch.session import cached, default_settings
@@ -24,7 +24,10 @@ _STATE_ON_DISK = {
 
 
 def ingest_messages(messages: DataFrame, raw: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
-    """Store every message once: as a typed event in `raw`, or with its reason in `quarantine`."""
+    """Store every message once: as a typed event in `raw`, or with its reason in `quarantine`.
+
+    A value that `raw` cannot hold counts as a fault of its message, so no message can block the topic.
+    """
     raw.create(INGESTED_SCHEMA)
     quarantine.create(QUARANTINE_SCHEMA)
 
@@ -33,7 +36,7 @@ def ingest_messages(messages: DataFrame, raw: Table, quarantine: Table, run: Str
             raw.append(accepted_events(parsed), batch)
             quarantine.append(rejected_messages(parsed), batch)
 
-    return run.start(parse_messages(messages), store)
+    return run.start(parse_messages(messages, raw.unstorable(INGESTED_SCHEMA)), store)
 
 
 def drop_redelivered(events: DataFrame) -> DataFrame:
@@ -42,18 +45,18 @@ def drop_redelivered(events: DataFrame) -> DataFrame:
     Copies may arrive any time later, so there is no watermark; the state is one digest per event.
     """
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = batch.column("_digest").dictionary_encode().indices
-            yield batch.take(np.unique(digests, return_index=True)[1])
+    def first_in_batch(digests: pa.Array) -> pa.Array:
+        # Codes are given out in the order of first appearance.
+        codes = digests.dictionary_encode().indices.to_numpy()
+        return pa.array(np.diff(np.maximum.accumulate(codes), prepend=-1) > 0)
 
-    texts = ", ".join(f"string({value})" for value in (*ATTRIBUTE_NAMES, "unix_micros(event_timestamp)"))
-    content = f"to_json(array({texts}))"
-    dated = events.where("event_timestamp IS NOT NULL").selectExpr("*", f"unhex(sha2({content}, 256)) AS _digest")
+    identity = (*ATTRIBUTE_NAMES, "unix_micros(event_timestamp)", "IF(event_timestamp IS NULL, event_id, NULL)")
+    content = f"to_json(array({', '.join(f'string({value})' for value in identity)}))"
+    digested = computed_once(events.selectExpr("*", f"unhex(sha2({content}, 256)) AS _digest"))
     # On a stream, dropDuplicates shuffles before it drops. Thinning each task's rows first keeps a
-    # flood of copies of one event from reaching a single task.
-    thinned = dated.mapInArrow(first_copies, dated.schema)
-    return thinned.dropDuplicates(["_digest"]).drop("_digest").union(events.where("event_timestamp IS NULL"))
+    # flood of copies of one event from reaching a single task. Only the digests go through Python.
+    thinned = digested.where(F.arrow_udf(first_in_batch, "boolean").asNondeterministic()("_digest"))
+    return thinned.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def deduplicate_stream(events: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:

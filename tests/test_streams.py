@@ -12,6 +12,7 @@ from ebbwatch.operators.feature_spec import FeatureSpec, Scaler
 from ebbwatch.operators.history import overriding
 from ebbwatch.plans import event_flow
 from ebbwatch.plans.loading import publish_events
+from ebbwatch.plans.publishing import rebuild_gold
 from ebbwatch.queries import features_sql, ingest_sql, monitoring_sql, publishing_sql, scoring_sql
 from ebbwatch.reports.progress import ingest_positions
 from ebbwatch.sources.database import Database
@@ -23,7 +24,7 @@ from ebbwatch.streaming.run import StreamRun
 from ebbwatch.streaming.serving import alert_stream, encode_stream, gold_stream, score_stream
 from tests import made_up
 from tests.made_up import SPEC
-from tests.support import assert_matches_sql, assert_same_rows, frame, records
+from tests.support import assert_matches_sql, assert_same_rows, frame, records, settings
 
 TABLES = made_up.odd_tables()
 
@@ -198,11 +199,86 @@ def test_history_is_rebuilt_for_a_new_model_and_then_extended_by_upserts(spark,
     event_flow.run_stages(warehouse, topic.stream(), retired, ["ingest", "transform"])
     event_flow.rebuild_history(warehouse, ChurnModel(forest, SPEC))
     topic.append(frame(spark, messages[60:], schema.MESSAGE_SCHEMA).coalesce(1))
-    event_flow.run_stages(warehouse, topic.stream(), ChurnModel(forest, SPEC), upsert_gold=True)
+    event_flow.run_stages(warehouse, topic.stream(), ChurnModel(forest, SPEC))
     gold = warehouse.table(event_flow.GOLD).read()
     assert_matches_sql(gold, publishing_sql.MESSAGE_RISKS, folder, ["row_id", "event_id", "uploaded_date"])
 
 
+@pytest.mark.parametrize("into", ["parquet", "database"])
+def test_a_model_with_another_spec_cannot_touch_history_until_it_is_rebuilt(spark, warehouse, forest, into):
+    topic, store = warehouse.table("topic"), warehouse if into == "parquet" else Database.scratch(spark)
+    successor = ChurnModel(forest, FeatureSpec({name: Scaler(1.0, 3.0) for name in SPEC.scalers}))
+    gold, gold_text = event_flow.stage_tables(store, event_flow.GOLD, event_flow.GOLD_TEXT)
+
+    def run(offset, model, stages=event_flow.STAGES, text_gold=False):
+        message = made_up.message(offset, '{"Age": 40, "Monthly Charge": 65.6}')
+        topic.append(frame(spark, [message], schema.MESSAGE_SCHEMA))
+        if into == "parquet":
+            event_flow.run_stages(store, topic.stream(), model, stages, text_gold=text_gold)
+        else:
+            event_flow.run_database_stages(store, warehouse.checkpoint("in"), topic.stream(), model, stages, text_gold)
+
+    run(0, ChurnModel(forest, SPEC))
+    run(1, ChurnModel(forest, SPEC), event_flow.STAGES[:-1])
+    published = records(gold.read())
+    with pytest.raises(ValueError, match="rebuild"):
+        run(2, successor)
+    with pytest.raises(Exception, match="rebuild"):
+        rebuild_gold(store.table(event_flow.PREDICTIONS).read(), gold, successor.spec)
+    assert records(gold.read()) == published
+
+    event_flow.rebuild_history(store, successor)
+    run(3, successor, text_gold=True)
+    assert [(str(row.age), str(row.monthly_charge)) for row in gold.read().collect()] == [("40.00", "65.60")] * 4
+    assert [row.monthly_charge for row in gold_text.read().collect()] == ["65.60"] * 4
+
+
+def test_switching_models_twice_converts_nothing_twice(spark, warehouse, forest):
+    features, predictions, gold = map(warehouse.table, ("features", "predictions", "gold"))
+    features.append(frame(spark, [made_up.feature_row(1, age_scaled=0.4)] * 2, schema.FEATURE_SCHEMA))
+    age = 0.4 * SPEC.scalers["age"].deviation + SPEC.scalers["age"].mean
+
+    def switch(scaler):
+        model = ChurnModel(forest, FeatureSpec(dict.fromkeys(SPEC.scalers, scaler)))
+        event_flow.switch_model(features, predictions, gold, SPEC, model)
+
+    for _ in range(2):
+        switch(Scaler(1.0, 3.0))
+        assert [row.age_scaled for row in features.read().collect()] == pytest.approx([(age - 1) / 3] * 2)
+    for scaler, complaint in ((Scaler(1.0, 0.0), "no spread"), (Scaler(2.0, 3.0), "another feature spec")):
+        with pytest.raises(Exception, match=complaint):
+            switch(scaler)
+    assert [float(row.age) for row in gold.read().collect()] == pytest.approx([age] * 2)
+
+
+def test_a_time_that_the_database_cannot_hold_blocks_no_other_message(spark, warehouse):
+    payloads = ['{"Age": 1}', '{"timestamp":"9999-12-31T23:59:59-05:00"}', '{"timestamp":"9999-12-29T23:59:59"}']
+    topic = warehouse.table("topic")
+    topic.append(frame(spark, [made_up.message(*numbered) for numbered in enumerate(payloads)], schema.MESSAGE_SCHEMA))
+    raw, quarantine = event_flow.stage_tables(Database.scratch(spark), event_flow.RAW, event_flow.QUARANTINE)
+    for run in (CrashingRun, StreamRun):
+        ingest_messages(topic.stream(), raw, quarantine, run(warehouse.checkpoint("ingest")))
+        assert sorted(row["topic_offset"] for row in records(raw.read())) == [0, 2]
+        (refused,) = quarantine.read().collect()
+        assert (refused.reason, refused.bad_column, refused.payload) == ("not_storable", "event_timestamp", payloads[1])
+
+
+def test_an_upsert_rewrites_only_the_gold_files_that_lose_a_row(spark, warehouse, as_if_large):
+    source, gold = warehouse.table("predictions"), warehouse.table("gold")
+    prediction = frame(spark, [made_up.prediction(0, 0, 0.5)], schema.PREDICTION_SCHEMA).drop("row_id", "event_id")
+
+    def publish(first_event, last_event, row_id):
+        events = prediction.selectExpr(f"explode(sequence({first_event}L, {last_event}L)) AS event_id", "*")
+        source.append(events.selectExpr(f"event_id + {row_id} AS row_id", "*"))
+        with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+            gold_stream(source.stream(), gold, SPEC, StreamRun(warehouse.checkpoint("gold")))
+        return set(gold.read().inputFiles())
+
+    first, newer, older = publish(1, 1600, 10_000), publish(790, 833, 20_000), publish(1, 1600, 0)
+    assert len(first) == 16 and 1 <= len(first - newer) <= 2 and newer <= older
+    assert dict(gold.read().selectExpr("row_id DIV 10000").groupBy(1).count().collect()) == {1: 1556, 2: 44}
+
+
 @pytest.mark.parametrize("stages, complaint", [(["polish"], "Unknown"), (["ingest"], "messages"), (["score"], "model")])
 def test_stages_say_what_they_lack(warehouse, stages, complaint):
     with pytest.raises(ValueError, match=complaint):
