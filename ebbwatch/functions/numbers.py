@@ -9,6 +9,7 @@ from ebbwatch.functions.quoting import literal
 _DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"[eE][+-]?+[0-9]++"
 _PLAIN_NUMBER = literal(rf"\A *+{_DIGITS} *+\z")
+_WHOLE_NUMBER = literal(r"\A *+[+-]?+[0-9]++ *+\z")
 _ANY_NUMBER = literal(rf"\A *+{_DIGITS}(?:{_EXPONENT})?+ *+\z")
 
 
@@ -34,6 +35,11 @@ def parse_number(text: str, data_type: T.DataType) -> str:
     return f"try_cast(try_cast({digits} AS DECIMAL(18, 0)) AS {data_type.simpleString()})"
 
 
+def parse_whole_number(text: str) -> str:
+    """Number text without point or exponent as a bigint; NULL for other text and for what does not fit."""
+    return f"IF({text} RLIKE {_WHOLE_NUMBER}, try_cast({text} AS BIGINT), NULL)"
+
+
 def nan_as_null(number: str) -> str:
     """A double with NULL as its only missing value."""
     return f"nanvl({number}, NULL)"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from ebbwatch.functions.encoding import missing_as_null
@@ -12,6 +14,7 @@ from ebbwatch.schema import CUSTOMER_FIELDS
 from ebbwatch.session import shuffle_partitions
 
 _RECORDS_PER_BUNDLE = 250
+_CUSTOMER_HEADERS = {field.name: field.display_name for field in CUSTOMER_FIELDS}
 
 # A cell may open with a quoted part, inside which commas and line breaks are text.
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -20,15 +23,18 @@ _NEXT_CELL = literal(rf"\G({_CELL}),")
 _QUOTED_PART = literal(r'\A"((?:[^"]++|"")*+)"?+')
 
 
-def split_csv_files(files: DataFrame) -> DataFrame:
+def split_csv_files(
+    files: DataFrame, columns: Mapping[str, str] = _CUSTOMER_HEADERS, position: str | None = None
+) -> DataFrame:
     """Turn each `content`, one whole headed CSV file, into one row of text cells per record.
 
     Spark's CSV reader binds all files by the positions of one header. Here every file is bound by
-    its own: unknown columns are ignored, and absent columns and cells are NULL. `record` is the
-    record's text and `extra_cells` the number of cells that it has beyond its header.
+    its own: `columns` names the header of each output column, other columns are ignored, and absent
+    columns and cells are NULL. `record` is the record's text, `extra_cells` the number of cells that
+    it has beyond its header, and a column named `position` its place in its file, from 0.
     """
     others = unchanged(name for name in files.columns if name != "content")
-    display_names = ", ".join(literal(field.display_name) for field in CUSTOMER_FIELDS)
+    headers = f"CAST(array({', '.join(map(literal, columns.values()))}) AS ARRAY<STRING>)"
     tasks = shuffle_partitions(files.sparkSession)
 
     lines = project(files, {**others, "records": f"regexp_extract_all(content, {_NEXT_RECORD})"})
@@ -37,17 +43,26 @@ def split_csv_files(files: DataFrame) -> DataFrame:
         *others.values(),
         "records",
         "size(header) AS width",
-        f"transform(array({display_names}), name -> CAST(array_position(header, name) AS INT) - 1) AS places",
+        f"transform({headers}, name -> CAST(array_position(header, name) AS INT) - 1) AS places",
     )
     # Finding where records end takes one task per file. The rest of the work is dealt out in
     # bundles, so that one very large file does not hold up the job.
     starts = f"sequence(2, greatest(size(records), 2), {_RECORDS_PER_BUNDLE})"
-    bundles = f"explode(transform({starts}, start -> slice(records, start, {_RECORDS_PER_BUNDLE})))"
-    dealt = bound.selectExpr("* EXCEPT (records)", f"{bundles} AS bundle").repartition(tasks)
-    records = dealt.selectExpr("* EXCEPT (bundle)", "explode(bundle) AS record")
+    bundles = f"posexplode(transform({starts}, start -> slice(records, start, {_RECORDS_PER_BUNDLE})))"
+    dealt = bound.selectExpr("* EXCEPT (records)", f"{bundles} AS (bundle_no, bundle)").repartition(tasks)
+    records = dealt.selectExpr("* EXCEPT (bundle)", "posexplode(bundle) AS (place, record)")
     split = computed_once(records.selectExpr("*", f"{_cells('record')} AS cells"))
-    cells = {field.name: f"get(cells, places[{index}])" for index, field in enumerate(CUSTOMER_FIELDS)}
-    return project(split, {**others, **cells, "record": "record", "extra_cells": "greatest(size(cells) - width, 0)"})
+    place = {position: f"bundle_no * {_RECORDS_PER_BUNDLE}L + place"} if position else {}
+    cells = {name: f"get(cells, places[{index}])" for index, name in enumerate(columns)}
+    surplus = {"record": "record", "extra_cells": "greatest(size(cells) - width, 0)"}
+    return project(split, others | place | cells | surplus)
+
+
+def header_names(files: DataFrame) -> DataFrame:
+    """Each non-empty `column_name` in the header of any `content`, with its `file_count`."""
+    headers = computed_once(files.selectExpr(f"regexp_extract(content, {_NEXT_RECORD}) AS header"))
+    names = headers.selectExpr(f"explode(array_distinct({_cells('header')})) AS column_name")
+    return names.where("column_name != ''").groupBy("column_name").count().withColumnRenamed("count", "file_count")
 
 
 def _cells(record: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ebbwatch.model.forest import Forest
+from ebbwatch.model.registry import ChurnModel
 from ebbwatch.operators.feature_spec import FeatureSpec
 from ebbwatch.sources.warehouse import Dataset
 
@@ -15,3 +16,8 @@ def saved_spec(data: Dataset) -> FeatureSpec:
 def saved_forest(data: Dataset) -> Forest:
     """The saved forest."""
     return Forest(data.read("forest_nodes"))
+
+
+def saved_model(data: Dataset) -> ChurnModel:
+    """The saved forest with its scaling."""
+    return ChurnModel(saved_forest(data), saved_spec(data))

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.functions.quoting import identifier
 from ebbwatch.operators.columns import project
 from ebbwatch.operators.customers import split_csv_files
 from ebbwatch.schema import CUSTOMER_FIELDS
-from ebbwatch.session import shuffle_partitions
+from ebbwatch.sources.files import Location
 
 
-def read_customer_folder(spark: SparkSession, folder: str, folder_columns: str | None = None) -> DataFrame:
-    """The split records of many files, each with its own header, and the `file_name` they came from.
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `content` and `file_name` of each file in a folder and below it.
 
-    A task reads a file whole, which suits exports of up to some hundred megabytes. If the
-    subfolders are named `key=value`, declare them in `folder_columns`, such as "branch string".
+    A task reads a file whole, which suits exports of up to some hundred megabytes.
     """
-    reader = spark.read.schema(f"value string, {folder_columns}" if folder_columns else "value string")
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=not folder_columns)
-    files = files.selectExpr("*", "_metadata.file_path AS file_name")
-    return split_csv_files(files.withColumnRenamed("value", "content"))
+    files = spark.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr("value AS content", "_metadata.file_path AS file_name")
+
+
+def read_customer_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The split records of many files, each with its own header, and the `file_name` they came from."""
+    return split_csv_files(read_whole_files(spark, folder))
 
 
 def read_customer_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = True) -> DataFrame:
@@ -34,7 +43,27 @@ def read_customer_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool
     return project(cells, {one.name: headers.get(one.display_name, "CAST(NULL AS STRING)") for one in CUSTOMER_FIELDS})
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write the `content` of each row of a table of files to a new folder, under `file_id=<id>`."""
-    dealt = files.select("file_id", "content").repartition(shuffle_partitions(files.sparkSession), "file_id")
-    dealt.write.partitionBy("file_id").text(folder)
+def unpack_files(files: DataFrame, folder: str) -> DataFrame:
+    """Have the tasks write each `content` to one new folder, and return the files as read from there.
+
+    A file's name starts with its `file_id`. It appears whole, and a repeated task only writes it again.
+    """
+    location = Location(files.sparkSession, folder)
+    location.create_folder()
+    uri = quote(str(location), safe=":/@")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"].fill_null("")):
+                draft = f"{root}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as file:
+                    file.write(content.as_buffer())
+                system.move(draft, f"{root}/{name}.csv")
+            yield batch.select(["name"])
+
+    # The second part keeps the files of a repeated id apart.
+    name = "concat(coalesce(string(file_id), 'none'), '_', monotonically_increasing_id()) AS name"
+    files.selectExpr(name, "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    file_id = F.regexp_extract("file_name", r"/(-?\d+)_\d+\.csv$", 1).try_cast("long").alias("file_id")
+    return read_whole_files(files.sparkSession, folder).select(file_id, "file_name", "content")

@@ -1,9 +1,12 @@
 """The commands work together on one warehouse."""
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch import cli, schema
 from ebbwatch.model.registry import ModelRegistry
+from ebbwatch.sources.database import Database
+from ebbwatch.sources.topic import FolderTopic
 from ebbwatch.sources.warehouse import Dataset
 
 
@@ -28,6 +31,33 @@ def test_from_a_customer_file_to_a_dashboard_view(spark, data_root, warehouse, t
         command(*upkeep)
         assert spark.table("retention.gold").count() + warehouse.table("quarantine").read().count() == total
 
+    published = sorted(spark.table("retention.gold").collect())
+    others = str(tmp_path / "others")
+    named = cells.limit(100).toDF(*(one.display_name for one in schema.CUSTOMER_FIELDS))
+    named.select(*(one.display_name for one in schema.ATTRIBUTES)).write.csv(others, header=True, escape='"')
+    command("train", "--customers", others, "--one-line-records", "--trees", "2", "--depth", "2")
+    with pytest.raises(ValueError, match="rebuild"):
+        command("run", "--namespace", "retention", "--rebuild-gold")
+    assert sorted(warehouse.table("gold").read().collect()) == published
+
+
+def test_listening_into_a_database(spark, warehouse, monkeypatch):
+    database = Database.scratch(spark)
+    FolderTopic(spark, warehouse.path("topics/events")).publish(spark.sql("SELECT '{}' AS payload"))
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda query: (query.processAllAvailable(), query.stop()))
+    target = "--jdbc-url", database.url, "--namespace", database.namespace, "--jdbc-connections", "2"
+    cli.main(["listen", "--warehouse", warehouse.root, "--every", "100 milliseconds", *target], spark)
+    assert database.table("raw_events").read().count() == 1
+
+
+def test_loading_named_columns_of_a_folder(spark, warehouse, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/shops.csv").write_text("Shop,Staff,Rent\nA,3,1.5\n")
+    wanted = "--columns", "Staff", "Rent"
+    cli.main(["load", str(tmp_path / "in"), "shops", "--warehouse", warehouse.root, *wanted], spark)
+    assert warehouse.table("shops").read().dtypes == [("Rent", "double"), ("Staff", "bigint")]
+    assert "inferred_type" in capsys.readouterr().out
+
 
 def test_queries_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
     cli.main(["list"])

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 
@@ -15,11 +16,14 @@ from ebbwatch.operators.customers import (
     well_formed_records,
 )
 from ebbwatch.operators.features import training_set
+from ebbwatch.plans.customer_risk import merge_customers
 from ebbwatch.plans.loading import load_customer_files
 from ebbwatch.queries.features import training_set_from_exports
 from ebbwatch.queries.features_sql import TRAINING_SET
-from ebbwatch.queries.ingest import read_snapshot_files
-from ebbwatch.sources.csv_files import read_customer_csv, read_customer_folder
+from ebbwatch.queries.ingest import infer_export_types, read_snapshot_files
+from ebbwatch.queries.publishing import score_current_customers
+from ebbwatch.queries.publishing_sql import RAW_EVENT_RISKS
+from ebbwatch.sources.csv_files import read_customer_csv, read_customer_folder, unpack_files
 from ebbwatch.sources.warehouse import Dataset
 from tests import made_up, plain
 from tests.support import assert_same_rows, frame, records, run_sql
@@ -136,3 +140,61 @@ def test_the_single_header_reader_refuses_mixed_headers(spark, tmp_path):
     (tmp_path / "b.csv").write_text("City,Age\nB,2\n")
     with pytest.raises(Exception, match="header"):
         read_customer_csv(spark, str(tmp_path)).collect()
+
+
+def test_unpacking_makes_one_folder_however_many_files_there_are(spark, tmp_path):
+    files = [{"file_id": key, "content": f"City\n{key} é"} for key in (*range(-1, 40), 7, None)]
+    unpacked = unpack_files(frame(spark, files, schema.CUSTOMER_FILE_SCHEMA), str(tmp_path / "all exports"))
+    assert_same_rows(records(unpacked.drop("file_name")), files)
+    assert [path.suffix for path in (tmp_path / "all exports").rglob("*")] == [".csv"] * len(files)
+
+
+def inferred(spark, tmp_path, *contents):
+    files = [{"file_id": number, "content": content} for number, content in enumerate(contents)]
+    described = infer_export_types(spark, made_up.write_tables({"snapshot_files": files}, tmp_path))
+    return {row[0]: tuple(row[1:]) for row in described.collect()}
+
+
+def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
+    first = 'n,N,,a.`b,n,big\n007,1,x,0.0,skipped,1\n" +7 ",NA,x,-0,skipped,9223372036854775808\n1,2,3,4,5,6,too many\n'
+    assert inferred(spark, tmp_path, first, "\ufeffN,n\r\n1e999\r\n", "unused,n", "", None) == {
+        "n": ("bigint", 3, 1, 2, 1, 7.0, 7.0),
+        "N": ("string", 2, 1, 2, 2, None, None),
+        "a.`b": ("double", 1, 1, 2, 1, 0.0, 0.0),
+        "big": ("double", 1, 1, 2, 2, 1.0, 2.0**63),
+        "unused": ("string", 1, 3, 0, 0, None, None),
+    }
+
+
+def test_inference_without_records_or_columns(spark, tmp_path_factory):
+    assert inferred(spark, tmp_path_factory.mktemp("bare"), "a\n") == {"a": ("string", 1, 0, 0, 0, None, None)}
+    assert inferred(spark, tmp_path_factory.mktemp("none")) == {}
+
+
+def test_the_last_record_of_a_customer_counts_whole(spark, warehouse):
+    cells = [{"record_no": 900, "customer_id": "a", "city": "first", "age": "1"}, {"record_no": 1, "customer_id": "NA"}]
+    many = "".join(f"a,place {number}\n" for number in range(600))
+    files = [(2, f"Customer ID,City\n{many}a,x,stray\nA,other\n"), (-1, "City,Customer ID\n" + "earlier,a\n" * 700)]
+    exports = frame(spark, [{"file_id": key, "content": text} for key, text in files], schema.CUSTOMER_FILE_SCHEMA)
+    customers, quarantine = warehouse.table("customers"), warehouse.table("quarantine")
+    merge_customers(frame(spark, cells, schema.CUSTOMER_CELL_SCHEMA), exports, customers, quarantine)
+    merged = customers.read().select("customer_id", "record_count", "city", "age").collect()
+    assert set(merged) == {("a", 1301, "place 599", None), ("A", 1, "other", None)}
+    set_aside = quarantine.read().select("file_id", "record_no", "reason").collect()
+    assert set(set_aside) == {(None, 1, "no_id"), (2, 600, "too_many_cells")}
+
+
+def test_current_customers_of_the_sample_score_as_their_last_records_do(spark, data_dir, exported_cells, tmp_path):
+    data = Dataset(spark, data_dir)
+    cells = records(data.read("customer_snapshot").orderBy("record_no"))
+    typed = plain_typed(cells + sorted(exported_cells, key=lambda row: row["file_id"]))
+    counts, last = Counter(row["customer_id"] for row in typed), {row["customer_id"]: row for row in typed}
+    current = [row for key, row in last.items() if key is not None and row["customer_status"] != "Churned"]
+
+    tables = {name: records(data.read(name)) for name in ("forest_nodes", "scaler_constants")}
+    tables["raw_events"] = [row | {"event_id": number} for number, row in enumerate(current)]
+    risks = run_sql(RAW_EVENT_RISKS, made_up.write_tables(tables, tmp_path)).sort_by("event_id")
+    scores = risks.select(["churn_prediction", "churn_probability"]).to_pylist()
+    result = score_current_customers(spark, data_dir)
+    expected = (row | score | {"record_count": counts[row["customer_id"]]} for row, score in zip(current, scores))
+    assert_same_rows(records(result), [{name: row[name] for name in result.columns} for row in expected])
