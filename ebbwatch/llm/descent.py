@@ -8,12 +8,20 @@ import numpy as np
 
 
 def descend(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, rate: float, steps: int) -> np.ndarray:
-    """Gradient descent with Nesterov's momentum, which is dropped whenever it points uphill."""
+    """Gradient descent with Nesterov's momentum, which is dropped whenever it points uphill.
+
+    Steps are at most `rate` times the gradient, and shorter where the gradient is seen to change faster than that.
+    """
     position, velocity, streak = start, np.zeros_like(start), 0
+    pace, last_point, last_slope = rate, None, None
     for _ in range(steps):
         velocity = velocity * streak / (streak + 3)
-        slope = gradient(position + velocity)
-        velocity = velocity - rate * slope
+        point = position + velocity
+        slope = gradient(point)
+        if last_slope is not None and (change := np.linalg.norm(slope - last_slope)) > 0:
+            pace = min(rate, 1.2 * pace, np.linalg.norm(point - last_point) / change)
+        last_point, last_slope = point, slope
+        velocity = velocity - pace * slope
         position = position + velocity
         streak = 0 if slope @ velocity > 0 else streak + 1
     return position

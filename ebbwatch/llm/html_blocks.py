@@ -32,6 +32,8 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _QUALIFIER = re.compile(r"(?:^|\s)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# It names no character, and Python would refuse to read a few thousand digits as a number.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # How firmly markup says that something is the article.
 UNMARKED, BY_NAME, BY_MAIN, BY_ARTICLE = range(4)
@@ -57,7 +59,7 @@ class Block(NamedTuple):
 def read_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order, with references decoded and each run of white space as one space."""
     reader = _BlockReader()
-    reader.feed((html or "").removeprefix("\ufeff"))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or "").removeprefix("\ufeff"))
     reader.close()
     return reader.blocks
 
@@ -95,7 +97,8 @@ class _BlockReader(HTMLParser):
                 self.handle_data(" ")
             return
         parent = self._setting.parent
-        if tag not in _INLINE and tag not in _UNSEEN and (parent == "p" or parent == tag in _CLOSED_BY_SIBLING):
+        ends_paragraph = parent == "p" and tag not in _INLINE and tag not in _UNSEEN
+        if ends_paragraph or (parent == tag and tag in _CLOSED_BY_SIBLING):
             self.handle_endtag(parent)
         names, hidden = "", False
         for name, value in attrs:

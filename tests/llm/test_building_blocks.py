@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from ebbwatch.llm.arrays import offsets_of, to_lists
 from ebbwatch.llm.chains import Lockstep, forward, forward_backward, viterbi
 from ebbwatch.llm.components import connected_components
+from ebbwatch.llm.descent import descend
 from ebbwatch.llm.frames import annotate
 from ebbwatch.llm.shingle_sets import shingle_sets
 from ebbwatch.llm.words import WORD_PATTERN, hash_strings, split_words
@@ -86,6 +87,11 @@ def test_viterbi_finds_the_best_of_all_labellings(penalty):
         assert tuple(labels[start:end]) == max(totals, key=totals.get)
 
 
+def test_descent_settles_even_if_its_rate_is_far_too_high():
+    curvatures, best = np.array([30.0, 3.0, 0.3]), np.array([1.0, -2.0, 3.0])
+    assert descend(lambda point: curvatures * (point - best), np.zeros(3), 6.0, 150) == pytest.approx(best, abs=1e-3)
+
+
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])
 def test_components_of_paths_and_stars(spark, edges_per_task):
     path = random.Random(2).sample(range(60), 60)

@@ -35,6 +35,7 @@ def main_text(field, page):
         ("<p hidden>a<p>b<span style='display: none'>c</span><ul><li>d<li>e</ul>", ["b", "d", "e"]),
         ("<P title='a>b'>1 < 2</div></P><![weird]>x<a href='cut", ["1 < 2", "x"]),
         ("a<script>never closed", ["a"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless reference"),
     ],
 )
 def test_leaf_blocks(page, blocks):
