@@ -136,11 +136,12 @@ def test_decoding_undoes_encoding_for_clean_values(spark):
     assert gold["uploaded_date"] == utc("2025-07-01T00:00:00")
 
 
-def test_gold_leaves_out_attributes_whose_features_are_absent(spark):
+@pytest.mark.parametrize("decode", [to_gold, to_gold_text])
+def test_gold_leaves_out_attributes_whose_features_are_absent(spark, decode):
     predictions = frame(spark, made_up.odd_predictions(), schema.PREDICTION_SCHEMA)
     fewer = predictions.drop("gender", "age_scaled", *(name for name in schema.FLAGS if name.startswith("offer_")))
-    expected = to_gold(predictions, made_up.SPEC, made_up.NOON).drop("gender", "age", "offer")
-    assert_same_rows(records(to_gold(fewer, made_up.SPEC, made_up.NOON)), records(expected))
+    expected = decode(predictions, made_up.SPEC, made_up.NOON).drop("gender", "age", "offer")
+    assert_same_rows(records(decode(fewer, made_up.SPEC, made_up.NOON)), records(expected))
 
 
 def test_gold_text_is_plain_and_never_says_nan(spark):
