@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import offsets_of, ranges
-from ebbwatch.llm.frames import ROW, ROW_BYTES, annotate, column, text_column, tuck, untuck
+from ebbwatch.llm.frames import ROW, ROW_BYTES, annotate, column, digest_of, text_column, tuck, untuck
 from ebbwatch.llm.words import CHARACTERS, Kind, code_points, kinds_of
+from ebbwatch.operators.joins import lookup
 from ebbwatch.session import stored
 
 _RUN_BITS = 32
 _HITS_AT_ONCE = 2**14
 _SPACE = ord(" ")
+_FOUND = "item_ids array<long>, edit_distance int"
 
 Bits = TypeVar("Bits", int, np.ndarray)
 
@@ -49,7 +51,8 @@ def find_leaks(
     of n such characters is in a text if at most floor(error_rate × n) edits turn it into a part of the text.
     Items shorter than `min_length`, null ones included, would be found by chance and are not looked for.
 
-    A task needs about 100 times `bytes_per_pass`. A larger benchmark takes several passes over the documents.
+    A task needs about 100 times `bytes_per_pass`. A larger benchmark takes several passes, each of which reads
+    the documents again and stores only its hits.
 
     Texts of any length are searched whole; a null or empty one is clean. A clean text has a null distance.
     Repeated rows are each returned, and an item id, which may be null, is listed once. An empty benchmark finds
@@ -61,23 +64,30 @@ def find_leaks(
     size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     passes = math.ceil(size / bytes_per_pass)
 
-    rows = tuck(documents, item_ids=F.array().cast("array<long>"), edit_distance=F.lit(None).cast("int"))
-    for number in range(passes):
+    def search(rows: DataFrame, number: int) -> DataFrame:
         share = items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("id", "text"), passes) == number))
-        rows = _search(stored(rows) if number else rows, text, share.distinct().toArrow(), error_rate, min_length)
-    flagged = rows.withColumn("contaminated", F.col("edit_distance").isNotNull())
+        index = rows.sparkSession.sparkContext.broadcast(ItemIndex(share.distinct().toArrow(), error_rate, min_length))
+        rows = rows.withColumn("text", F.col(ROW)[text])
+        return annotate(rows, "text", _FOUND, lambda texts: index.value.search(texts))
+
+    rows = tuck(documents, digest=digest_of(column(text)))
+    if passes == 1:
+        found = search(rows, 0)
+    else:
+        earlier = _hits_by_digest(search(rows, number) for number in range(1, passes))
+        ids = F.array_sort(F.array_union("item_ids", F.coalesce("earlier_ids", "item_ids")))
+        merged = {"item_ids": ids, "edit_distance": F.least("edit_distance", "earlier_distance")}
+        found = search(lookup(rows, earlier, ["digest"]), 0).withColumns(merged)
+    flagged = found.withColumn("contaminated", F.col("edit_distance").isNotNull())
     return untuck(flagged, ["contaminated", "item_ids", "edit_distance"])
 
 
-def _search(rows: DataFrame, text: str, items: pa.Table, error_rate: float, min_length: int) -> DataFrame:
-    index = rows.sparkSession.sparkContext.broadcast(ItemIndex(items, error_rate, min_length))
-    rows = rows.withColumn("text", F.col(ROW)[text])
-    rows = annotate(rows, "text", "ids array<long>, distance int", lambda texts: index.value.search(texts))
-    return rows.select(
-        ROW,
-        F.array_sort(F.array_union("item_ids", "ids")).alias("item_ids"),
-        F.least("edit_distance", "distance").alias("edit_distance"),
-    )
+def _hits_by_digest(passes: Iterable[DataFrame]) -> DataFrame:
+    """What the passes found, in one stored row per distinct text. They run one at a time, to bound the memory."""
+    hits = (one.where("edit_distance IS NOT NULL").select("digest", "item_ids", "edit_distance") for one in passes)
+    by_text = reduce(DataFrame.union, (stored(some.distinct()) for some in hits)).groupBy("digest")
+    ids = F.flatten(F.collect_list("item_ids")).alias("earlier_ids")
+    return stored(by_text.agg(ids, F.min("edit_distance").alias("earlier_distance")))
 
 
 def normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from ebbwatch.llm import decontamination
 from ebbwatch.llm.decontamination import ItemIndex, find_leaks, substring_distance
 from ebbwatch.llm.queries import benchmark_leaks, read_table
 from tests.llm.corpus import assert_clashing_columns_kept, odd_documents, prose, table, with_clashing_columns
@@ -80,6 +81,16 @@ def test_odd_rows_and_items(spark, bytes_per_pass):
     assert_clashing_columns_kept(found)
 
 
+def test_further_passes_store_only_their_hits(spark, monkeypatch):
+    written, store = [], decontamination.stored
+    monkeypatch.setattr(decontamination, "stored", lambda rows: written.append(store(rows)) or written[-1])
+    items = [(key, prose(f"item {key}", 20)) for key in range(8)]
+    texts = [" ".join(text for _, text in items), *(prose(seed, 50) for seed in range(40))]
+    found = find_leaks(table(spark, enumerate(texts)), table(spark, items, ITEMS), bytes_per_pass=500)
+    assert [(row.doc_id, row.item_ids) for row in found.where("contaminated").collect()] == [(0, list(range(8)))]
+    assert max(rows.count() for rows in written) == 1
+
+
 def test_empty_tables(spark):
     assert find_leaks(table(spark, []), table(spark, [(1, prose(1, 30))], ITEMS)).collect() == []
     assert not find_leaks(table(spark, [(1, "text")]), table(spark, [], ITEMS)).first().contaminated
