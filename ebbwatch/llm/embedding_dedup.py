@@ -3,13 +3,17 @@
 A hash rotates a vector with fast Hadamard transforms and names the nearest signed axis. Several hashes
 name a bucket of a table. A vector is at home in that bucket, and also probes those that it only just
 missed. Vectors travel only to buckets in which they have company, and large buckets are cut into tiles.
+
+In a large corpus most company is strangers. A rotated coordinate has unequal signs in two vectors with a
+probability of their angle over π (Charikar, 2002), so 64 signs tell strangers apart before any vector moves.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,11 @@ _CORNERS = 2 * AXES
 _BUCKETS_PER_VECTOR = 16
 _HASHED_AT_ONCE = 1024
 _TRIAL_PAIRS = 4000
+# The share of pairs at the threshold whose signs may pass for those of strangers.
+_MISJUDGED = 1e-4
+# In a bucket up to this size, Spark compares the signs itself.
+_SMALL_BUCKET = 32
+_BUCKET = ["space", "bucket"]
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -62,21 +71,23 @@ class CrossPolytopeIndex:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each unit vector and table, its home bucket and then the ones that it probes."""
-        padded = np.zeros((max(AXES, 1 << (vectors.shape[1] - 1).bit_length()), len(vectors)), np.float32)
-        padded[: vectors.shape[1]] = vectors.T
-        return np.stack([self._table_buckets(padded, table).T for table in range(self.tables)], axis=1)
+        columns = _padded_columns(vectors)
+        return np.stack([self._table_buckets(columns, table).T for table in range(self.tables)], axis=1)
+
+    def signs(self, vectors: np.ndarray) -> np.ndarray:
+        """For each unit vector, as one integer, the signs of its coordinates in a rotation that no table uses."""
+        rotated = next(self._rotations(_padded_columns(vectors), self.tables))
+        return np.packbits(rotated.T < 0).view(np.int64)
 
-    def table_of(self, bucket: int) -> int:
-        return bucket // _CORNERS**self.hashes
+    def _rotations(self, columns: np.ndarray, table: int) -> Iterator[np.ndarray]:
+        draw = np.random.default_rng([self.seed, table])
+        for flips in draw.choice(np.float32([-1, 1]), (self.hashes, 3, len(columns), 1)):
+            yield reduce(lambda rotated, flip: hadamard(rotated * flip), flips, columns)[:AXES]
 
     def _table_buckets(self, columns: np.ndarray, table: int) -> np.ndarray:
-        signs = np.random.default_rng([self.seed, table]).choice(np.float32([-1, 1]), (self.hashes, 3, len(columns), 1))
         home, changes, gaps = table * _CORNERS**self.hashes, [], []
-        for digit, flips in enumerate(signs):
-            rotated = columns
-            for flip in flips:
-                rotated = hadamard(rotated * flip)
-            axes = np.argsort(-np.abs(rotated[:AXES]), axis=0)[: self.probes]
+        for digit, rotated in enumerate(self._rotations(columns, table)):
+            axes = np.argsort(-np.abs(rotated), axis=0)[: self.probes]
             values = np.take_along_axis(rotated, axes, axis=0)
             corners = (2 * axes + (values < 0)) * _CORNERS**digit
             home = home + corners[0]
@@ -86,6 +97,13 @@ class CrossPolytopeIndex:
         return np.vstack([home, home + np.take_along_axis(np.concatenate(changes), closest, axis=0)])
 
 
+def most_unequal_signs(threshold: float) -> int:
+    """In how many of their `signs` two vectors at this cosine may differ."""
+    chance = math.acos(threshold) / math.pi
+    odds = [math.comb(AXES, count) * chance**count * (1 - chance) ** (AXES - count) for count in range(AXES + 1)]
+    return int(np.searchsorted(np.cumsum(odds), 1 - _MISJUDGED))
+
+
 def similar_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
@@ -99,8 +117,8 @@ def similar_vectors(
     """For each row its integer key, `n_links`, `component_id` and `kept`; other columns are left out.
 
     Two rows are linked if the index brings them together and their cosine, in double precision, is at or
-    above the threshold. A pair at the threshold is found with probability `recall`, a closer one more often
-    and an equal one always. `component_id` is the smallest key that links lead to, and that key is `kept`.
+    above the threshold. A pair at the threshold is found with a probability of about `recall`, a closer one more
+    often and an equal one always. `component_id` is the smallest key that links lead to, and that key is `kept`.
 
     Only vectors of one length, and with one value of the column `within`, are compared. A row links with
     nothing if that value is null, or if its vector is null, empty or zero, or has a null or non-finite
@@ -119,17 +137,16 @@ def similar_vectors(
     nodes = members.where("digest IS NOT NULL").groupBy("digest", "space").agg(*merged)
     largest = vectors.groupBy(scope.alias("scope")).count().agg(F.max("count")).first()[0] or 0
     index = CrossPolytopeIndex.sized_for(largest, threshold, recall, seed)
-    hashed = Layout(vectors.sparkSession, "buckets array<long>").schema["buckets"].dataType
-    buckets = F.arrow_udf(lambda values: _hash_vectors(values, index), hashed)("vector")
-    nodes = stored(nodes.withColumns({"buckets": buckets, "node": F.monotonically_increasing_id()}))
-
-    seats = nodes.select("space", "node", F.posexplode("buckets").alias("place", "bucket"))
-    seats = seats.withColumn("home", F.col("place") % index.probes == 0).drop("place")
-    sizes = seats.groupBy("space", "bucket").agg(F.count("*").alias("size"), F.max("home").alias("inhabited"))
-    seats = lookup(seats, stored(sizes.where("size > 1 AND inhabited")), ["space", "bucket"], "inner")
-    tiles = cut_into_tiles(seats, F.ceil(2 * F.col("size") / task_vectors))
+    layout = Layout(vectors.sparkSession, "buckets array<long>, signs long")
+    hashed = F.arrow_udf(lambda values: layout.batch(*_hash_vectors(values, index)).to_struct_array(), layout.schema)
+    nodes = nodes.withColumns({"hashed": hashed("vector"), "node": F.monotonically_increasing_id()})
+    nodes = stored(nodes.select("*", "hashed.*").drop("hashed"))
+
+    tiles = cut_into_tiles(_promising_seats(nodes, index, threshold), F.ceil(2 * F.col("size") / task_vectors))
     tiles = tiles.join(nodes.select("node", "copies", "vector", "buckets"), "node")
-    found = map_groups(tiles, ["space", "bucket", "tile"], FINDINGS, partial(_verify, index=index, threshold=threshold))
+    so_far = F.slice("buckets", 1, (F.col("table") + 1) * index.probes)
+    tiles = tiles.withColumn("buckets", so_far).drop("table", "size")
+    found = map_groups(tiles, [*_BUCKET, "tile"], FINDINGS, partial(_verify, index=index, threshold=threshold))
 
     groups = group_nodes(nodes.select("node", "digest", "first_id", "copies"), stored(found))
     component = F.coalesce("component_id", "id")
@@ -141,6 +158,38 @@ def similar_vectors(
     )
 
 
+def _promising_seats(nodes: DataFrame, index: CrossPolytopeIndex, threshold: float) -> DataFrame:
+    """The places of the nodes in those buckets in which they may find a link."""
+    seats = nodes.select("space", "node", "signs", F.posexplode("buckets").alias("place", "bucket"))
+    roles = {"home": F.col("place") % index.probes == 0, "table": F.floor(F.col("place") / index.probes).cast("int")}
+    seats = seats.withColumns(roles).drop("place")
+    sizes = seats.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.max("home").alias("inhabited"))
+    seats = stored(lookup(seats, stored(sizes.where("size > 1 AND inhabited").drop("inhabited")), _BUCKET, "inner"))
+    small = F.col("size") <= _SMALL_BUCKET
+    return _without_strangers(seats.where(small), threshold).unionByName(seats.where(~small)).drop("signs")
+
+
+def _without_strangers(seats: DataFrame, threshold: float) -> DataFrame:
+    """Keep the seats with a likely partner. Of buckets that are left with the same members, the first is enough."""
+    limit = most_unequal_signs(threshold)
+
+    def likely(one: Column, other: Column) -> Column:
+        meet = (one.node != other.node) & (one.home | other.home)
+        return meet & (F.bit_count(one.signs.bitwiseXOR(other.signs)) <= limit)
+
+    members = F.sort_array(F.collect_list(F.struct("node", "home", "signs"))).alias("members")
+    partnered = F.filter("members", lambda one: F.exists("members", lambda other: likely(one, other)))
+    buckets = seats.groupBy(*_BUCKET, "table").agg(members).withColumn("members", partnered).where("size(members) > 0")
+    firsts = buckets.groupBy("space", "members").agg(F.min("bucket").alias("bucket"), F.min("table").alias("table"))
+    return firsts.select(*_BUCKET, "table", F.size("members").alias("size"), F.inline("members"))
+
+
+def _padded_columns(vectors: np.ndarray) -> np.ndarray:
+    columns = np.zeros((max(AXES, 1 << (vectors.shape[1] - 1).bit_length()), len(vectors)), np.float32)
+    columns[: vectors.shape[1]] = vectors.T
+    return columns
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     # Dividing by the largest component first keeps the squares within the range of a double.
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
@@ -156,14 +205,15 @@ def _finds(probing: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (probing == other[:, :1]).any(axis=1)
 
 
-def _hash_vectors(vectors: pa.Array, index: CrossPolytopeIndex) -> pa.Array:
+def _hash_vectors(vectors: pa.Array, index: CrossPolytopeIndex) -> tuple:
     lengths = pc.list_value_length(vectors).to_numpy()
-    buckets = np.empty((len(vectors), index.tables, index.probes), np.int64)
+    buckets, signs = np.empty((len(vectors), index.tables, index.probes), np.int64), np.empty(len(vectors), np.int64)
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
         for rows in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
-            buckets[rows] = index.buckets(_unit(_matrix(vectors.take(rows))))
-    return to_lists(buckets.ravel(), np.arange(len(vectors) + 1) * index.tables * index.probes)
+            units = _unit(_matrix(vectors.take(rows)))
+            buckets[rows], signs[rows] = index.buckets(units), index.signs(units)
+    return to_lists(buckets.ravel(), np.arange(len(vectors) + 1) * index.tables * index.probes), signs
 
 
 def _verify(tile: pa.Table, index: CrossPolytopeIndex, threshold: float) -> tuple:
@@ -173,12 +223,11 @@ def _verify(tile: pa.Table, index: CrossPolytopeIndex, threshold: float) -> tupl
     home, partner = np.nonzero(vectors[homes] @ vectors[partners].T >= threshold)
     home, partner = homes[home], partners[partner]
 
-    buckets = _matrix(tile["buckets"]).reshape(len(tile), index.tables, index.probes).swapaxes(0, 1)
-    table = index.table_of(tile["bucket"][0].as_py())
-    for earlier in buckets[:table]:
+    *earlier_tables, this_table = _matrix(tile["buckets"]).reshape(len(tile), -1, index.probes).swapaxes(0, 1)
+    for earlier in earlier_tables:
         if len(home):
             new = ~(_finds(earlier[home], earlier[partner]) | _finds(earlier[partner], earlier[home]))
             home, partner = home[new], partner[new]
-    first = (nodes[home] < nodes[partner]) | ~_finds(buckets[table, home], buckets[table, partner])
+    first = (nodes[home] < nodes[partner]) | ~_finds(this_table[home], this_table[partner])
     home, partner = home[first], partner[first]
     return findings(nodes, tile["copies"].to_numpy(), np.append(home, partner), np.append(partner, home))
