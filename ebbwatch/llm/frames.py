@@ -7,6 +7,7 @@ input column of the same name.
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import ebbwatch
 from ebbwatch.functions.quoting import identifier
 from ebbwatch.operators.columns import content_hash
-from ebbwatch.session import scratch_folder
+from ebbwatch.session import scratch_folder, shuffle_partitions
 from ebbwatch.sources.files import Location
 
 ROW = "row"
@@ -33,6 +34,8 @@ ROW = "row"
 SLICE_BYTES = 3 * 2**20
 # What a row costs besides its text.
 ROW_BYTES = 32
+# Of groups that hold some megabytes each, a task takes no more than this many.
+_GROUPS_PER_TASK = 32
 
 
 def column(name: str) -> Column:
@@ -66,6 +69,12 @@ def untuck(tucked: DataFrame, outputs: Sequence[str]) -> DataFrame:
     return tucked.select(*(F.col(ROW)[name].alias(name) for name in kept), *outputs)
 
 
+def deal_out(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Give each task equally many of the groups that the integer `key` numbers; hashing would pile some up."""
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(groups / _GROUPS_PER_TASK))
+    return rows.repartitionById(min(tasks, groups), key)
+
+
 class Layout:
     """The columns that a task returns. Make one before starting such tasks: it sends them this package."""
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import count_within, from_cells, offsets_of, owners, ranges, to_cells, to_lists, totals
 from ebbwatch.llm.components import connected_components, smallest_reachable
-from ebbwatch.llm.frames import SLICE_BYTES, map_batches, map_group_pairs, map_groups
+from ebbwatch.llm.frames import SLICE_BYTES, deal_out, map_batches, map_group_pairs, map_groups
 from ebbwatch.llm.words import hash_shingles, hash_strings, split_words
 from ebbwatch.session import stored
 
@@ -33,6 +33,8 @@ _SETS = (
     " root long, rare array<long>, shingles binary"
 )
 _HALF = np.uint64(32)
+# Counting the shingles of this many blocks takes about as much memory as making those of one.
+_BLOCKS_PER_BUCKET = 4
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,20 +50,20 @@ def describe_sets(texts: DataFrame, total_bytes: int, width: int, threshold: Fra
     Only a node that may be similar to another has `shingles`. `root` and `rare` lead to its neighbours
     inside and outside of its block.
     """
-    spark = texts.sparkSession
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / SLICE_BYTES))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(total_bytes / SLICE_BYTES))
+    buckets = max(cores, blocks // _BLOCKS_PER_BUCKET)
+    block = F.pmod(F.xxhash64("digest"), blocks).cast("int")
     distinct = (
-        map_batches(texts, _TEXTS, _collapse_copies)
-        .withColumn("block", F.pmod(F.xxhash64("digest"), blocks).cast("int"))
-        .repartitionById(blocks, "block")
+        deal_out(map_batches(texts, _TEXTS, _collapse_copies).withColumn("block", block), "block", blocks)
         .groupBy("block", "digest")
         .agg(F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"), F.first("text").alias("text"))
     )
     asked = "block int, bucket int, keys binary, counts binary"
-    requests = map_groups(distinct, ["block"], asked, partial(_ask_frequencies, width=width, buckets=blocks))
-    requests = requests.repartitionById(blocks, "bucket")
+    requests = map_groups(distinct, ["block"], asked, partial(_ask_frequencies, width=width, buckets=buckets))
+    requests = deal_out(requests, "bucket", buckets)
     replies = map_groups(requests, ["bucket"], "block int, bucket int, levels binary", _tell_frequencies)
-    replies = replies.repartitionById(blocks, "block")
+    replies = deal_out(replies, "block", blocks)
     describe = partial(_describe_block, width=width, threshold=threshold)
     return stored(map_group_pairs(distinct, replies, ["block"], _SETS, describe))
 

@@ -10,12 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import offsets_of, to_lists
 from ebbwatch.llm.chains import Lockstep, forward, forward_backward, viterbi
 from ebbwatch.llm.components import connected_components
 from ebbwatch.llm.descent import descend
-from ebbwatch.llm.frames import annotate
+from ebbwatch.llm.frames import annotate, deal_out
 from ebbwatch.llm.shingle_sets import shingle_sets
 from ebbwatch.llm.words import WORD_PATTERN, hash_strings, split_words
 from tests.llm.corpus import groups_by_brute_force, table, words_of
@@ -105,3 +106,9 @@ def test_annotations_return_to_their_rows_and_invalid_bytes_are_mended(spark):
     rows = spark.range(50, numPartitions=1).selectExpr("id", "repeat(CAST(x'41ff' AS STRING), id % 7) AS text")
     copied = annotate(rows, "text", "copy string", lambda texts: [texts.to_pylist()], slice_bytes=200)
     assert dict(copied.select("id", "copy").collect()) == {row: "A�" * (row % 7) for row in range(50)}
+
+
+@pytest.mark.parametrize("groups, per_task", [(3, [1] * 3), (24, [3] * 8), (320, [32] * 10)])
+def test_groups_are_dealt_evenly_and_no_task_gets_many(spark, groups, per_task):
+    rows = deal_out(spark.range(2 * groups).selectExpr(f"int(id % {groups}) AS key"), "key", groups)
+    assert [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("key")).collect()] == per_task
