@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import offsets_of, owners, to_cells
-from ebbwatch.llm.frames import ROW, column, map_batches, map_groups, slices, text_column, tuck, untuck
+from ebbwatch.llm.frames import ROW, column, deal_out, map_batches, map_groups, slices, text_column, tuck, untuck
 from ebbwatch.llm.tokenizing import Encoder
 from ebbwatch.operators.columns import content_hash
 from ebbwatch.operators.joins import lookup
@@ -90,9 +90,11 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4
     rows = rows.withColumn("pool", F.pmod("content", pools))
     crowded = stored(rows.groupBy("pool").agg(F.floor(F.count("*") / pool_size).alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("serial"), F.coalesce("parts", F.lit(1)))
-    rows = lookup(rows, crowded, ["pool"]).withColumn("pool", F.col("pool") + pools * part).drop("serial", "parts")
+    dealt = {"turn": F.pmod(F.col("pool") + part, pools).cast("int"), "pool": F.col("pool") + pools * part}
+    rows = deal_out(lookup(rows, crowded, ["pool"]).withColumns(dealt).drop("serial", "parts"), "turn", pools)
     columns = f"{rows.select(ROW).schema.toDDL()}, sequence_id long, offset long"
-    return untuck(map_groups(rows, ["pool"], columns, partial(_pack_pool, limits=limits)), ["sequence_id", "offset"])
+    packed = map_groups(rows, ["turn", "pool"], columns, partial(_pack_pool, limits=limits))
+    return untuck(packed, ["sequence_id", "offset"])
 
 
 def assemble_sequences(packed: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
