@@ -1,13 +1,14 @@
 """From links between similar items to groups of duplicates.
 
 Equal items are one *node*. Nodes are compared in tasks of bounded size, each of which reports a
-spanning forest and counts of its links, so no step lists the pairs of a group.
+spanning forest and counts of its links, so no step lists the pairs of a group. Nodes that are known
+to be linked form a *core*, and are not compared with each other at all.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,12 @@ def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
+def largest_component(linked: np.ndarray) -> np.ndarray:
+    """Which nodes of a square matrix of links are in its largest component, the first of equally large ones."""
+    roots = smallest_reachable(len(linked), *np.nonzero(linked))
+    return roots == np.bincount(roots).argmax()
+
+
 def findings(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     """One task's links as FINDINGS. A link counts for its left end, once per copy of its right end."""
     roots = smallest_reachable(len(nodes), left, right)
@@ -43,20 +50,50 @@ def findings(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.
     return nodes[touched], nodes[roots[touched]], links[touched]
 
 
-def cut_into_tiles(members: DataFrame, parts: Column) -> DataFrame:
-    """Cut the comparison of a group's `home` nodes with all its nodes into parts × parts tiles.
+def core_findings(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The links inside of cores as FINDINGS, from their stored members (keys, node, copies, home).
 
-    Each home meets each node, as a `partner`, in exactly one `tile`.
+    Only a member that is at `home` in its core has its links counted there.
     """
-    own, every = F.pmod(F.xxhash64("node"), parts), F.sequence(F.lit(0), parts - 1)
+    cores = stored(members.groupBy(*keys).agg(F.min("node").alias("root"), F.sum("copies").alias("items")))
+    return lookup(members, cores, keys).selectExpr("node", "root", "IF(home, items - copies, 0) AS n_links")
 
-    def seat(row: Column, place: Column, home: Column, partner: bool) -> Column:
-        return F.struct((row * parts + place).alias("tile"), home.alias("home"), F.lit(partner).alias("partner"))
 
-    as_partner = F.transform(every, lambda row: seat(row, own, F.col("home") & (row == own), True))
-    elsewhere = F.filter(every, lambda place: F.col("home") & (place != own))
-    as_home = F.transform(elsewhere, lambda place: seat(own, place, F.lit(True), False))
-    return members.select(*members.drop("home").columns, F.inline(F.concat(as_partner, as_home)))
+def in_one_tile(members: DataFrame) -> DataFrame:
+    """The members of groups that fit a task, in the form of `cut_into_tiles`."""
+    return members.withColumns({"tile": F.lit(0).cast("long"), "partner": F.lit(True)})
+
+
+def cut_into_tiles(members: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """Cut groups of members (keys, node, weight, home, core, ...) into tiles that weigh about `capacity` at most.
+
+    Each home meets each member of its group, as a `partner`, in exactly one `tile`, unless both are in the core.
+    The work on a group thus grows with its size times the number of members outside of its core.
+    """
+    outside = "struct(0 AS side, home AND NOT core AS home, true AS partner)"
+    inside = "struct(1 AS side, home AND core AS home, NOT core AS partner)"
+    carried = members.drop("home", "core").columns
+    sides = members.selectExpr(*carried, f"inline(array({outside}, {inside}))")
+
+    def parts(role: str) -> Column:
+        return F.ceil(2 * F.sum(F.when(F.col(role), F.col("weight"))) / capacity)
+
+    def every(count: str, role: str) -> Column:
+        return F.when(F.col(role), F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array())
+
+    def seat(row: Column, place: Column, home: Column, partner: bool) -> Column:
+        tile = 2 * (row * F.col("places") + place) + F.col("side")
+        return F.struct(tile.alias("tile"), home.alias("home"), F.lit(partner).alias("partner"))
+
+    grids = sides.groupBy(*keys, "side").agg(parts("home").alias("rows"), parts("partner").alias("places"))
+    sides = lookup(sides, stored(grids.dropna(subset=["rows", "places"])), [*keys, "side"], "inner")
+    own_row, own_place = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "places"))
+    as_partner = F.transform(
+        every("rows", "partner"), lambda row: seat(row, own_place, F.col("home") & (row == own_row), True)
+    )
+    elsewhere = F.filter(every("places", "home"), lambda place: ~F.col("partner") | (place != own_place))
+    as_home = F.transform(elsewhere, lambda place: seat(own_row, place, F.lit(True), False))
+    return sides.select(*carried, F.inline(F.concat(as_partner, as_home)))
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

@@ -6,6 +6,9 @@ missed. Vectors travel only to buckets in which they have company, and large buc
 
 In a large corpus most company is strangers. A rotated coordinate has unequal signs in two vectors with a
 probability of their angle over π (Charikar, 2002), so 64 signs tell strangers apart before any vector moves.
+
+A crowd of near copies fills some buckets of every table. All vectors within half the threshold's angle of one
+centre are linked with each other, so this *clique* is verified by one cosine per vector, and not pair by pair.
 """
 
 from __future__ import annotations
@@ -18,12 +21,20 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import to_lists
-from ebbwatch.llm.components import FINDINGS, cut_into_tiles, findings, group_nodes
-from ebbwatch.llm.frames import Layout, column, digest_of, map_groups
+from ebbwatch.llm.components import (
+    FINDINGS,
+    core_findings,
+    cut_into_tiles,
+    findings,
+    group_nodes,
+    in_one_tile,
+    largest_component,
+)
+from ebbwatch.llm.frames import Layout, column, digest_of, map_batches, map_groups
 from ebbwatch.operators.joins import lookup
 from ebbwatch.session import stored
 
@@ -31,13 +42,20 @@ from ebbwatch.session import stored
 AXES = 64
 _CORNERS = 2 * AXES
 _BUCKETS_PER_VECTOR = 16
-_HASHED_AT_ONCE = 1024
+_VECTORS_AT_ONCE = 1024
 _TRIAL_PAIRS = 4000
 # The share of pairs at the threshold whose signs may pass for those of strangers.
 _MISJUDGED = 1e-4
 # In a bucket up to this size, Spark compares the signs itself.
 _SMALL_BUCKET = 32
+# The centre of a crowded bucket is estimated from this many of its vectors.
+_CENTRE_VECTORS = 64
+# Cliques are this much tighter, in cosine, than they need be, so that rounding cannot widen them.
+_SLACK = 1e-9
 _BUCKET = ["space", "bucket"]
+_CLIQUE = ["space", "clique"]
+_CENTRES = "space long, clique long, centre array<double>"
+_CLIQUE_MEMBERS = "space long, clique long, node long, copies long"
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -142,12 +160,7 @@ def similar_vectors(
     nodes = nodes.withColumns({"hashed": hashed("vector"), "node": F.monotonically_increasing_id()})
     nodes = stored(nodes.select("*", "hashed.*").drop("hashed"))
 
-    tiles = cut_into_tiles(_promising_seats(nodes, index, threshold), F.ceil(2 * F.col("size") / task_vectors))
-    tiles = tiles.join(nodes.select("node", "copies", "vector", "buckets"), "node")
-    so_far = F.slice("buckets", 1, (F.col("table") + 1) * index.probes)
-    tiles = tiles.withColumn("buckets", so_far).drop("table", "size")
-    found = map_groups(tiles, [*_BUCKET, "tile"], FINDINGS, partial(_verify, index=index, threshold=threshold))
-
+    found = _find_links(nodes, index, threshold, task_vectors)
     groups = group_nodes(nodes.select("node", "digest", "first_id", "copies"), stored(found))
     component = F.coalesce("component_id", "id")
     return lookup(members.select("id", "digest"), groups, ["digest"]).select(
@@ -158,15 +171,62 @@ def similar_vectors(
     )
 
 
-def _promising_seats(nodes: DataFrame, index: CrossPolytopeIndex, threshold: float) -> DataFrame:
-    """The places of the nodes in those buckets in which they may find a link."""
+def _find_links(nodes: DataFrame, index: CrossPolytopeIndex, threshold: float, task_vectors: int) -> DataFrame:
+    """The FINDINGS of all buckets: small ones are screened, and crowded ones are cut into tiles around a clique."""
+    seats = _seats_with_company(nodes, index)
+    crowded, small = F.col("size") > task_vectors, F.col("size") <= min(_SMALL_BUCKET, task_vectors)
+    uncrowded = _without_strangers(seats.where(small), threshold).unionByName(seats.where(~small & ~crowded))
+    tiles, seats, settled = in_one_tile(uncrowded.drop("signs")), seats.drop("signs"), []
+    if seats.where(crowded).isEmpty():
+        nodes = nodes.withColumn("clique", F.lit(None).cast("long"))
+    else:
+        crowds, cliques = _find_cliques(seats.where(crowded), nodes, threshold)
+        tiles = tiles.unionByName(cut_into_tiles(crowds, _BUCKET, task_vectors).drop("weight"))
+        settled.append(core_findings(cliques.withColumn("home", F.lit(True)), _CLIQUE))
+        nodes = nodes.join(cliques.select("node", "clique"), "node", "left")
+
+    tiles = tiles.join(nodes.select("node", "copies", "clique", "vector", "buckets"), "node")
+    so_far = F.slice("buckets", 1, (F.col("table") + 1) * index.probes)
+    tiles = tiles.withColumn("buckets", so_far).drop("table", "size")
+    found = map_groups(tiles, [*_BUCKET, "tile"], FINDINGS, partial(_verify, index=index, threshold=threshold))
+    return reduce(DataFrame.union, settled, found)
+
+
+def _find_cliques(seats: DataFrame, nodes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The seats of crowded buckets, ready to be cut into tiles, and the members of all cliques.
+
+    A clique is named after the bucket that gives it its centre. Each bucket follows the one that is the largest
+    for most of its nodes, so that the buckets of one crowd agree on a clique, which is their core.
+    """
+
+    def of_largest_bucket(name: str) -> Column:
+        return F.max_by(name, F.struct("size", "bucket")).alias("clique")
+
+    votes = seats.join(seats.groupBy("node").agg(of_largest_bucket("bucket")), "node")
+    followed = stored(votes.groupBy(*_BUCKET).agg(F.mode("clique", deterministic=True).alias("followed")))
+    seats = lookup(seats, followed, _BUCKET)
+
+    draw = F.row_number().over(Window.partitionBy(*_BUCKET).orderBy(F.xxhash64("node"), "node"))
+    drawn = seats.withColumn("draw", draw).where(F.col("draw") <= _CENTRE_VECTORS)
+    drawn = drawn.join(nodes.select("node", "vector"), "node")
+    centres = map_groups(drawn, _BUCKET, _CENTRES, partial(_centre, threshold=threshold))
+    applicants = seats.groupBy("node").agg(of_largest_bucket("followed"))
+    applicants = applicants.join(nodes.select("node", "space", "copies", "vector"), "node")
+    admit = partial(_admit_to_cliques, threshold=threshold)
+    cliques = stored(map_batches(lookup(applicants, stored(centres), _CLIQUE), _CLIQUE_MEMBERS, admit))
+
+    seats = seats.join(cliques.select("node", "clique"), "node", "left")
+    roles = {"core": F.col("clique").eqNullSafe(F.col("followed")), "weight": F.lit(1)}
+    return seats.withColumns(roles).drop("clique", "followed"), cliques
+
+
+def _seats_with_company(nodes: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
+    """The stored places of the nodes in those buckets in which they meet another one."""
     seats = nodes.select("space", "node", "signs", F.posexplode("buckets").alias("place", "bucket"))
     roles = {"home": F.col("place") % index.probes == 0, "table": F.floor(F.col("place") / index.probes).cast("int")}
     seats = seats.withColumns(roles).drop("place")
     sizes = seats.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.max("home").alias("inhabited"))
-    seats = stored(lookup(seats, stored(sizes.where("size > 1 AND inhabited").drop("inhabited")), _BUCKET, "inner"))
-    small = F.col("size") <= _SMALL_BUCKET
-    return _without_strangers(seats.where(small), threshold).unionByName(seats.where(~small)).drop("signs")
+    return stored(lookup(seats, stored(sizes.where("size > 1 AND inhabited").drop("inhabited")), _BUCKET, "inner"))
 
 
 def _without_strangers(seats: DataFrame, threshold: float) -> DataFrame:
@@ -205,22 +265,44 @@ def _finds(probing: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (probing == other[:, :1]).any(axis=1)
 
 
-def _hash_vectors(vectors: pa.Array, index: CrossPolytopeIndex) -> tuple:
+def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of some equally long vectors at a time, and those vectors at unit length."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    buckets, signs = np.empty((len(vectors), index.tables, index.probes), np.int64), np.empty(len(vectors), np.int64)
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
-        for rows in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
-            units = _unit(_matrix(vectors.take(rows)))
-            buckets[rows], signs[rows] = index.buckets(units), index.signs(units)
+        for rows in np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE)):
+            yield rows, _unit(_matrix(vectors.take(rows)))
+
+
+def _hash_vectors(vectors: pa.Array, index: CrossPolytopeIndex) -> tuple:
+    buckets, signs = np.empty((len(vectors), index.tables, index.probes), np.int64), np.empty(len(vectors), np.int64)
+    for rows, units in _units_by_length(vectors):
+        buckets[rows], signs[rows] = index.buckets(units), index.signs(units)
     return to_lists(buckets.ravel(), np.arange(len(vectors) + 1) * index.tables * index.probes), signs
 
 
+def _centre(drawn: pa.Table, threshold: float) -> tuple:
+    """The sum of the largest group of linked vectors, as unit vectors, among some of a bucket's."""
+    vectors = _unit(_matrix(drawn.sort_by("draw")["vector"]))
+    crowd = vectors[largest_component(vectors @ vectors.T >= threshold)]
+    return drawn["space"][:1], drawn["bucket"][:1], [crowd.sum(axis=0)]
+
+
+def _admit_to_cliques(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[tuple]:
+    least = math.cos(math.acos(threshold) / 2) + _SLACK
+    for batch in batches:
+        for rows, units in _units_by_length(batch["vector"]):
+            cosines = (units * _unit(_matrix(batch["centre"].take(rows)))).sum(axis=1)
+            yield batch.select([*_CLIQUE, "node", "copies"]).take(rows[cosines >= least]).columns
+
+
 def _verify(tile: pa.Table, index: CrossPolytopeIndex, threshold: float) -> tuple:
-    """The links in a tile. A pair that meets in several places counts only in the first of them."""
+    """A tile's links outside of cliques. A pair that meets in several places counts only in the first of them."""
     nodes, vectors = tile["node"].to_numpy(), _unit(_matrix(tile["vector"]))
     homes, partners = np.flatnonzero(tile["home"].to_numpy()), np.flatnonzero(tile["partner"].to_numpy())
-    home, partner = np.nonzero(vectors[homes] @ vectors[partners].T >= threshold)
+    cliques = tile["clique"].fill_null(-1).to_numpy()
+    unsettled = (cliques[homes, None] != cliques[partners]) | (cliques[partners] < 0)
+    home, partner = np.nonzero((vectors[homes] @ vectors[partners].T >= threshold) & unsettled)
     home, partner = homes[home], partners[partner]
 
     *earlier_tables, this_table = _matrix(tile["buckets"]).reshape(len(tile), -1, index.probes).swapaxes(0, 1)

@@ -8,6 +8,9 @@ set thus meets all its partners once, at home.
 
 Unrelated texts are at distance 1 from every pivot and would lie in every window. The first regions are
 therefore the neighbourhoods of `shingle_sets`, which keep such texts apart without losing a link.
+
+No pivot can cut up a crowd of near copies either. But all sets within r/2 of one centre are linked with each
+other, so this *core* of a crowd is settled by one comparison per set, and only meets the sets outside of it.
 """
 
 from __future__ import annotations
@@ -21,8 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import from_cells, mix, owners
-from ebbwatch.llm.components import FINDINGS, cut_into_tiles, findings, group_nodes
+from ebbwatch.llm.arrays import from_cells, mix, owners, totals
+from ebbwatch.llm.components import (
+    FINDINGS,
+    core_findings,
+    cut_into_tiles,
+    findings,
+    group_nodes,
+    in_one_tile,
+    largest_component,
+)
 from ebbwatch.llm.frames import ROW_BYTES, column, digest_of, map_group_pairs, map_groups, tuck, untuck
 from ebbwatch.llm.shingle_sets import describe_sets, neighbourhoods
 from ebbwatch.llm.words import WORD_PATTERN
@@ -31,6 +42,10 @@ from ebbwatch.operators.joins import lookup
 from ebbwatch.session import stored
 
 _SEAT = ["region", "node", "home", "weight"]
+_CELLS = (
+    "region string, node long, copies long, weight long, load long,"
+    " cell int, home boolean, nearest boolean, core boolean"
+)
 # Windows are this much wider than they need be, so that rounding cannot narrow them.
 _SLACK = 1e-9
 # A cut has to bring the comparisons of a region down to this share.
@@ -58,6 +73,11 @@ class JoinSettings:
     def radius(self) -> float:
         return 1 - float(self.fraction) + _SLACK
 
+    def links(self, common: np.ndarray, union: np.ndarray, steps: int = 1) -> np.ndarray:
+        """Whether sets with these overlaps are so close that this many such steps stay within a link."""
+        threshold = self.fraction
+        return steps * (union - common) * threshold.denominator <= union * (threshold.denominator - threshold.numerator)
+
 
 def similar_documents(
     documents: DataFrame, settings: JoinSettings = JoinSettings(), key: str = "doc_id", text: str = "text"
@@ -72,7 +92,7 @@ def similar_documents(
     links by its text like any other; a group in which no row has a key gets a null `component_id`.
     An empty table stays empty.
     """
-    members, groups = _group_texts(documents, settings, key, text)
+    members, groups = _group_texts(documents, settings, key, text, count_links=True)
     return lookup(members.drop("bytes"), groups, ["digest"]).select(
         F.col("id").alias(key),
         F.zeroifnull("n_shingles").alias("n_shingles"),
@@ -89,7 +109,7 @@ def drop_near_duplicates(
     The smallest key stays; null keys come last, and of repeated rows one stays. Rows without words are
     in no group, and all stay.
     """
-    _, groups = _group_texts(documents, settings, key, text)
+    _, groups = _group_texts(documents, settings, key, text, count_links=False)
     rows = tuck(documents, digest=_digest(text), id=column(key), content=content_hash(documents.drop(text)))
     # Spark takes the first row of each text before the shuffle as well, so many copies do not meet in one task.
     rank = F.row_number().over(Window.partitionBy("digest").orderBy(F.col("id").asc_nulls_last(), "content"))
@@ -106,8 +126,10 @@ def _digest(text: str) -> Column:
     return F.when(_has_words(text), digest_of(column(text)))
 
 
-def _group_texts(documents: DataFrame, settings: JoinSettings, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """The digest of each row's text, and the group of each digest."""
+def _group_texts(
+    documents: DataFrame, settings: JoinSettings, key: str, text: str, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The digest of each row's text, and the group of each digest; with `count_links`, also its `n_links`."""
     texts = documents.select(column(key).cast("long"), _digest(text), column(text)).toDF("id", "digest", "text")
     members = stored(texts.select("id", "digest", (F.octet_length("text") + ROW_BYTES).alias("bytes")))
     total_bytes = members.agg(F.sum("bytes")).first()[0] or 0
@@ -117,41 +139,51 @@ def _group_texts(documents: DataFrame, settings: JoinSettings, key: str, text: s
     least, most = settings.task_shingles // settings.task_sets, settings.task_shingles // 2
     weights = sets.select("node", F.least(F.greatest("n_shingles", F.lit(least)), F.lit(most)).alias("weight"))
     regions = neighbourhoods(sets).selectExpr("CAST(root AS STRING) AS region", "node", "true AS home")
-    tasks = _fit_into_tasks(stored(regions.join(weights, "node").select(_SEAT)), bodies, settings)
+    seats = stored(regions.join(weights, "node").select(_SEAT))
+    tasks, settled = _fit_into_tasks(seats, bodies, settings, count_links)
     found = map_groups(tasks.join(bodies, "node"), ["region", "tile"], FINDINGS, partial(_join, settings=settings))
-    return members, group_nodes(sets.select("node", "digest", "first_id", "copies", "n_shingles"), stored(found))
+    found = stored(reduce(DataFrame.union, settled, found))
+    groups = group_nodes(sets.select("node", "digest", "first_id", "copies", "n_shingles"), found)
+    return members, groups if count_links else groups.drop("n_links")
+
 
+def _fit_into_tasks(
+    seats: DataFrame, bodies: DataFrame, settings: JoinSettings, count_links: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Cut crowded regions into Voronoi cells, again and again; one too dense for that is cut into tiles.
 
-def _fit_into_tasks(seats: DataFrame, bodies: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Cut crowded regions into Voronoi cells, again and again; one too dense for that is cut into tiles."""
-    tasks = []
+    Returns the seats of all tiles, and the findings inside the cores of the dense regions.
+    """
+    tasks, settled = [], []
     while True:
         loads = seats.groupBy("region").agg(F.sum("weight").alias("load"))
         loads = stored(loads.where(F.col("load") > settings.task_shingles))
         if loads.isEmpty():
-            return reduce(DataFrame.union, tasks, cut_into_tiles(seats, F.lit(1)))
+            return reduce(DataFrame.unionByName, tasks, in_one_tile(seats)), settled
         seats = lookup(seats, loads, ["region"])
-        cells = stored(_voronoi_cells(seats.where("load IS NOT NULL"), bodies, settings))
+        tasks.append(in_one_tile(seats.where("load IS NULL").drop("load")))
+        cells = stored(_voronoi_cells(seats.where("load IS NOT NULL"), bodies, settings, count_links))
         shares = cells.groupBy("region", "cell").agg(F.sum(F.col("weight") / F.col("load")).alias("share"))
         eased = shares.groupBy("region").agg(F.sum(F.col("share") ** 2).alias("work"))
         eased = stored(eased.where(F.col("work") <= _WORTHWHILE).select("region"))
 
-        parts = F.coalesce(F.ceil(2 * F.col("load") / settings.task_shingles), F.lit(1))
-        tasks.append(cut_into_tiles(lookup(seats, eased, ["region"], "left_anti"), parts).drop("load"))
+        dense = stored(lookup(cells.where("nearest"), eased, ["region"], "left_anti"))
+        if not dense.isEmpty():
+            tasks.append(cut_into_tiles(dense.select(*_SEAT, "core"), ["region"], settings.task_shingles))
+            settled.append(core_findings(dense.where("core"), ["region"]))
         inner = lookup(cells, eased, ["region"], "left_semi")
         seats = inner.withColumn("region", F.concat_ws("/", "region", "cell")).select(_SEAT)
 
 
-def _voronoi_cells(seats: DataFrame, bodies: DataFrame, settings: JoinSettings) -> DataFrame:
+def _voronoi_cells(seats: DataFrame, bodies: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     """Each seat once per cell whose window holds it. A region is measured in parts, each with all its pivots."""
     parts = F.ceil(F.col("load") / settings.task_shingles)
     draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "node"), "node"))
     pivots = seats.where("home").withColumn("cell", draw).where(F.col("cell") <= settings.pivots).join(bodies, "node")
     pivots = pivots.select("region", "cell", "shingles", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
     members = seats.join(bodies, "node").withColumn("part", F.pmod(F.xxhash64("node"), parts))
-    columns = "region string, node long, weight long, load long, cell int, home boolean"
-    place = partial(_place_in_cells, radius=settings.radius)
-    return map_group_pairs(members, stored(pivots), ["region", "part"], columns, place)
+    place = partial(_place_in_cells, settings=settings, count_links=count_links)
+    return map_group_pairs(members, stored(pivots), ["region", "part"], _CELLS, place)
 
 
 class SetSpace:
@@ -182,19 +214,41 @@ def _in_windows(distances: np.ndarray, radius: float) -> np.ndarray:
     return distances <= distances.min(axis=0) + 2 * radius
 
 
-def _place_in_cells(members: pa.Table, pivots: pa.Table, radius: float) -> tuple:
-    pivots = pivots.sort_by("cell")
-    space = SetSpace(pa.chunked_array(pivots["shingles"].chunks + members["shingles"].chunks))
-    distances = space.distances(np.arange(len(pivots)), len(pivots) + np.arange(len(members)))
-    cell, member = np.nonzero(_in_windows(distances, radius))
-    home = members["home"].to_numpy()[member] & (cell == distances.argmin(axis=0)[member])
-    return *members.select(["region", "node", "weight", "load"]).take(member).columns, cell, home
+def _place_in_cells(members: pa.Table, pivots: pa.Table, settings: JoinSettings, count_links: bool) -> tuple:
+    """The cells of some of a region's members, and whether they are in the core that most of its pivots suggest.
+
+    Where links are not counted, a core need only be connected, so it takes in all that those pivots link with.
+    """
+    pivots = pivots.sort_by("cell")["shingles"]
+    space, own = SetSpace(pa.chunked_array(pivots.chunks + members["shingles"].chunks)), np.arange(len(pivots))
+    among_pivots, overlaps = space.compare(own, own), space.compare(own, len(pivots) + np.arange(len(members)))
+    crowd = largest_component(settings.links(*among_pivots))
+    if count_links:
+        core = settings.links(*_compare_with_consensus(pivots.filter(crowd), members["shingles"]), steps=2)
+    else:
+        core = settings.links(*overlaps)[crowd].any(axis=0)
+
+    # Different texts can have the same set. Nothing would be at home in the cell of a repeated pivot.
+    unrepeated = np.equal(*among_pivots).argmax(axis=1) == own
+    distances = 1 - np.divide(*overlaps)
+    cell, member = np.nonzero(_in_windows(distances, settings.radius) & unrepeated[:, None])
+    nearest = cell == distances.argmin(axis=0)[member]
+    carried = members.select(["region", "node", "copies", "weight", "load"]).take(member).columns
+    return *carried, cell, members["home"].to_numpy()[member] & nearest, nearest, core[member]
+
+
+def _compare_with_consensus(voters: pa.ChunkedArray, bodies: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of each set's intersection and union with the shingles that most of the voters have."""
+    proposed, votes = np.unique(from_cells(voters, np.uint64)[0], return_counts=True)
+    centre = proposed[2 * votes > len(voters)]
+    shingles, offsets = from_cells(bodies, np.uint64)
+    common = totals(np.isin(shingles, centre), offsets).astype(np.int64)
+    return common, len(centre) + np.diff(offsets) - common
 
 
 def _join(region: pa.Table, settings: JoinSettings) -> tuple:
     """The links of a region's homes. Measuring a pivot's distances settles its links, and cuts up the rest."""
     space, nodes = SetSpace(region["shingles"]), region["node"].to_numpy()
-    threshold, radius = settings.fraction, settings.radius
     drawn = np.argsort(mix(nodes))
     pending = [(drawn[region["home"].to_numpy()[drawn]], np.flatnonzero(region["partner"].to_numpy()))]
     links = [np.empty((2, 0), np.int32)]
@@ -204,11 +258,10 @@ def _join(region: pa.Table, settings: JoinSettings) -> tuple:
             continue
         pivots, homes = homes[: settings.pivots], homes[settings.pivots :]
         common, union = space.compare(pivots, partners)
-        similar = common * threshold.denominator >= union * threshold.numerator
-        pivot, partner = np.nonzero(similar & (pivots[:, None] != partners))
+        pivot, partner = np.nonzero(settings.links(common, union) & (pivots[:, None] != partners))
         links.append(np.stack([pivots[pivot], partners[partner]]).astype(np.int32))
         if len(homes):
-            pending += _cells(homes, space.distances(pivots, homes), partners, 1 - common / union, radius)
+            pending += _cells(homes, space.distances(pivots, homes), partners, 1 - common / union, settings.radius)
     return findings(nodes, region["copies"].to_numpy(), *np.concatenate(links, axis=1))
 
 

@@ -4,6 +4,8 @@ import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from ebbwatch.operators.columns import summary_table
 
 LAYOUT = "doc_id long, text string"
@@ -69,3 +71,16 @@ def groups_by_brute_force(ids, linked):
             reached |= frontier
         results.append((min((ids[i] for i in reached if ids[i] is not None), default=None), len(partners[start])))
     return results
+
+
+def watch(monkeypatch, module, name):
+    """The list to which the results of a module's function are added from now on."""
+    results, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given: results.append(function(*given)) or results[-1])
+    return results
+
+
+def comparisons(tiles, *keys):
+    """How many pairs of a home and a partner there are in these tiles."""
+    pairs = F.count_if("home") * F.count_if("partner")
+    return sum(row.pairs for row in tiles.groupBy(*keys, "tile").agg(pairs.alias("pairs")).collect())

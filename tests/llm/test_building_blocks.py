@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import offsets_of, to_lists
 from ebbwatch.llm.chains import Lockstep, forward, forward_backward, viterbi
-from ebbwatch.llm.components import connected_components
+from ebbwatch.llm.components import connected_components, cut_into_tiles
 from ebbwatch.llm.descent import descend
 from ebbwatch.llm.frames import annotate, deal_out
 from ebbwatch.llm.shingle_sets import shingle_sets
@@ -112,3 +112,24 @@ def test_annotations_return_to_their_rows_and_invalid_bytes_are_mended(spark):
 def test_groups_are_dealt_evenly_and_no_task_gets_many(spark, groups, per_task):
     rows = deal_out(spark.range(2 * groups).selectExpr(f"int(id % {groups}) AS key"), "key", groups)
     assert [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("key")).collect()] == per_task
+
+
+def test_tiles_bring_each_home_to_each_member_once_unless_both_are_in_the_core(spark):
+    draw = random.Random(9)
+    shares = {"no core": (1, 0), "mixed": (0.6, 0.7), "all core": (1, 1), "no home": (0, 0.5)}
+    members = [
+        (group, node, 1, draw.random() < homes, draw.random() < core)
+        for group, (homes, core) in shares.items()
+        for node in range(80)
+    ]
+    rows = table(spark, members, "name string, node long, weight long, home boolean, core boolean")
+    roles = (F.collect_list(F.when(F.col(role), F.col("node"))) for role in ("home", "partner"))
+    tiles = cut_into_tiles(rows, ["name"], capacity=30).groupBy("name", "tile").agg(*roles).collect()
+    met = [(group, *pair) for group, _, homes, partners in tiles for pair in itertools.product(homes, partners)]
+    expected = [
+        (group, node, partner)
+        for (group, node, _, home, core), (other, partner, _, _, also_core) in itertools.product(members, members)
+        if group == other and home and not (core and also_core)
+    ]
+    assert sorted(met) == sorted(expected)
+    assert max(len({*homes, *partners}) for _, _, homes, partners in tiles) < 1.5 * 30

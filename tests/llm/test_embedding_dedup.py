@@ -8,7 +8,7 @@ import pytest
 
 from ebbwatch.llm import embedding_dedup
 from ebbwatch.llm.embedding_dedup import CrossPolytopeIndex, hadamard, most_unequal_signs, similar_vectors
-from tests.llm.corpus import groups_by_brute_force, table, with_clashing_columns
+from tests.llm.corpus import comparisons, groups_by_brute_force, table, watch, with_clashing_columns
 
 LAYOUT = "vec_id long, embedding array<double>, label int"
 
@@ -52,8 +52,7 @@ def test_signs_tell_strangers_from_pairs_at_the_threshold(length):
 
 
 def test_few_vectors_travel_to_meet_strangers_or_the_same_twin_again(spark, monkeypatch):
-    seats, choose = [], embedding_dedup._promising_seats
-    monkeypatch.setattr(embedding_dedup, "_promising_seats", lambda *given: seats.append(choose(*given)) or seats[0])
+    seats = watch(monkeypatch, embedding_dedup, "in_one_tile")
     draw = np.random.default_rng(7)
     strangers = unit(draw.normal(size=(900, 64)))
     vectors = np.vstack([strangers, at_cosine(strangers[:100], 0.9999, draw)])
@@ -89,5 +88,19 @@ def test_crowded_buckets_and_odd_rows_count_each_link_once(spark, as_if_large):
     assert Counter(map(tuple, found)) == Counter(expected + [(row[0], 0, row[0], True) for row in lone])
 
 
+def test_crowds_of_near_copies_get_exact_link_counts_without_comparing_their_pairs(spark, monkeypatch):
+    tiles, draw = watch(monkeypatch, embedding_dedup, "cut_into_tiles"), np.random.default_rng(8)
+    centres = unit(draw.normal(size=(2, 64)))
+    layers = [(0.99, 600), (0.96, 10), (0.94, 10)]
+    vectors = np.vstack([at_cosine(np.tile(centres, (count, 1)), cosine, draw) for cosine, count in layers])
+    vectors = np.vstack([vectors, vectors[:20]])
+    rows = table(spark, [(key, vector.tolist(), 0) for key, vector in enumerate(vectors)], LAYOUT)
+    found = sorted(similar_vectors(rows, recall=1 - 1e-6, task_vectors=100).collect())
+    linked = vectors @ vectors.T >= 0.93
+    assert [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist()
+    assert [row.component_id for row in found] == [key % 2 for key in range(len(vectors))]
+    assert comparisons(tiles[0].where("table = 0"), "space", "bucket") < 0.1 * 2 * 620**2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert similar_vectors(table(spark, [], LAYOUT), within="label").collect() == []
