@@ -194,6 +194,23 @@ def test_each_of_many_levels_gets_its_own_flag_or_the_job_refuses(spark):
         one_hot.encode_flag_columns(events, ["offer"], max_columns=1499)
 
 
+def test_more_than_ten_thousand_levels_each_get_a_flag(spark):
+    events = spark.range(10_001, numPartitions=1).selectExpr("id", "concat('code ', id) AS offer")
+    flagged = one_hot.encode_flag_columns(events, ["offer"]).where("id % 5000 = 0")
+    rows = [row.asDict() for row in one_hot.decode_flag_columns(flagged, ["offer"], keep_flags=True).collect()]
+    unset = {f"offer_code {number}": 0 for number in range(10_001)}
+    assert rows == [unset | {"id": n, f"offer_code {n}": 1, "offer": f"code {n}"} for n in (0, 5000, 10_000)]
+
+
+def test_rows_are_dealt_to_tasks_by_the_flags_that_they_become(spark, monkeypatch):
+    monkeypatch.setattr(one_hot, "_FLAGS_PER_TASK", 5000)
+    events = spark.range(1000, numPartitions=1).selectExpr("id", "concat('code ', id % 20) AS offer")
+    flagged = one_hot.encode_flag_columns(events, ["offer"])
+    tasks = flagged.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert [rows for _, rows in tasks.collect()] == [250] * 4
+    assert_same_rows(records(one_hot.decode_flag_columns(flagged, ["offer"])), records(events))
+
+
 def test_each_sample_event_sets_one_discovered_flag_per_category(spark, data_dir):
     result = one_hot_discovered_columns(spark, data_dir).toPandas().set_index("event_id").sort_index()
     events = Dataset(spark, data_dir).read("raw_events").select("event_id", *schema.CATEGORIES).toPandas()
